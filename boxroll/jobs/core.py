@@ -21,6 +21,7 @@ from boxroll.operators.retention import retain, series_cutoffs
 from boxroll.operators.summarize import reading_windows, rollup, summarize, summary_windows
 from boxroll.operators.windows import assign_windows, window_grid
 from boxroll.plans.cascade import empty_summary, run_pass
+from boxroll.plans.reports import coverage_daily_report, pass_outcome_counts, series_status
 from boxroll.schemas import READING_SCHEMA
 from boxroll.sources.tables import read_readings, read_summary, read_tiers
 from boxroll.tiers import Tier, tiers_from_table
@@ -235,3 +236,18 @@ def rebuilt_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tiers recomputed from the readings alone, as a backfill would."""
     return run_pass(readings(spark, data_dir), empty_summary(spark), load_tiers(spark, data_dir)).new_summaries
 
+
+
+def pass_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier: windows accepted and rejected and inputs left pending."""
+    return pass_outcome_counts(one_pass(spark, data_dir), read_tiers(spark, f"{data_dir}/tier.parquet"))
+
+
+def sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor freshness after one pass."""
+    return series_status(readings(spark, data_dir), one_pass(spark, data_dir))
+
+
+def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day, five-minute windows accepted and rejected."""
+    return coverage_daily_report(one_pass(spark, data_dir).audit, load_tiers(spark, data_dir)[0].type_code)

@@ -11,6 +11,7 @@ windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -117,25 +118,35 @@ def run_pass(
     summary: DataFrame,
     tiers: tuple[Tier, ...] = DEFAULT_TIERS,
     approximate: bool = False,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> PassResult:
     """Plan one pass over ``readings`` and the stored ``summary`` table.
 
     ``readings`` may hold redeliveries; they are reduced to one row per
-    reference. ``summary`` has the summary table's columns (``reference``
-    may be NULL). Nothing is executed until an output is used.
+    reference. ``summary`` has the summary table's columns; a missing or
+    NULL ``reference`` marks rows without a stored key. Nothing is executed
+    until an output is used.
+
+    ``materialize(df, name)``, when given, stores each tier's window
+    aggregate and returns it read back. A caller that writes several
+    outputs of the pass then computes each aggregate once, and the written
+    copy also cuts the lineage back to the raw readings.
     """
     first, *upper = tiers
     if not first.reads_readings:
         raise ValueError("the first tier must read raw readings")
+    keep = materialize or (lambda df, name: df)
     deduped = dedupe_references(readings)
-    windows = reading_windows(deduped, first, approximate)
+    windows = keep(reading_windows(deduped, first, approximate), f"windows_type={first.type_code}")
     passes = [TierPass(first, deduped, windows, summary_rows(windows, first))]
+    if "reference" not in summary.columns:
+        summary = summary.withColumn("reference", F.lit(None).cast("long"))
     stored = summary.select(*KEYED_SUMMARY_COLUMNS)
     for tier in upper:
         below = next(p for p in passes if p.tier.type_code == tier.input_type)
         made = below.new_rows.select(F.lit(None).cast("long").alias("reference"), *SUMMARY_COLUMNS)
         inputs = stored.where(F.col("type") == F.lit(tier.input_type)).unionByName(made)
-        windows = summary_windows(inputs, tier)
+        windows = keep(summary_windows(inputs, tier), f"windows_type={tier.type_code}")
         passes.append(TierPass(tier, inputs, windows, summary_rows(windows, tier)))
     return PassResult(passes, summary)
 

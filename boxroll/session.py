@@ -35,13 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write intermediate or output tables put them here, never in
-    a machine-local temporary folder.
+    a machine-local temporary folder. Without that setting, the folder set
+    with ``SparkContext.setCheckpointDir`` is used, and failing that a
+    folder inside the SQL warehouse, which a cluster shares like its tables.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
         "spark.checkpoint.dir", None
     )
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_boxroll_work"
     return root.rstrip("/")
 
 
