@@ -2,7 +2,7 @@
 
 from boxroll.functions.rounding import round1
 from boxroll.functions.timecols import (
-    EPOCH,
+    epoch,
     add_micros,
     floor_time,
     from_micros,
@@ -10,4 +10,4 @@ from boxroll.functions.timecols import (
     window_labels,
 )
 
-__all__ = ["EPOCH", "add_micros", "floor_time", "from_micros", "micros", "round1", "window_labels"]
+__all__ = ["epoch", "add_micros", "floor_time", "from_micros", "micros", "round1", "window_labels"]

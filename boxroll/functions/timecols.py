@@ -11,27 +11,37 @@ that origin.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boxroll.tiers import Tier
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+ONE_MICROSECOND = timedelta(microseconds=1)
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def micros(ts: Column) -> Column:
     """Microseconds from 1970-01-01 to ``ts`` (BIGINT, NULL for NULL)."""
-    return ((ts - EPOCH).cast("decimal(24,6)") * F.lit(1_000_000)).cast("long")
+    return ((ts - epoch()).cast("decimal(24,6)") * F.lit(1_000_000)).cast("long")
 
 
 def from_micros(us: Column) -> Column:
-    """TIMESTAMP_NTZ that lies ``us`` microseconds after 1970-01-01."""
-    return EPOCH + F.make_dt_interval(secs=(us / F.lit(1_000_000)).cast("decimal(18,6)"))
+    """TIMESTAMP_NTZ that lies ``us`` microseconds after 1970-01-01.
+
+    Multiplying a one-microsecond interval by a BIGINT is exact integer
+    arithmetic on the interval's microseconds."""
+    return epoch() + F.lit(ONE_MICROSECOND) * us
 
 
 def add_micros(ts: Column, us: int) -> Column:
     """``ts`` shifted by a constant number of microseconds."""
-    return ts + F.make_dt_interval(secs=F.lit(us / 1_000_000).cast("decimal(18,6)"))
+    return ts + F.lit(timedelta(microseconds=us))
 
 
 def floor_time(ts: Column, width_us: int) -> Column:

@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_references(df: DataFrame, key: str = "reference") -> DataFrame:
+def dedupe_references(df: DataFrame) -> DataFrame:
     """One row per reference.
 
-    Rows sharing a reference are redeliveries of one row, so any copy will
-    do. The shuffle is keyed by the reference, which spreads evenly however
-    skewed the sensor ids are, and map-side partial aggregation drops
-    copies before they are shuffled.
+    Rows sharing a reference are redeliveries of one row and are identical
+    in every column, so removing whole-row duplicates keeps exactly one row
+    per reference. Grouping on all columns runs as a hash aggregate (a
+    grouping on the reference alone would need first() over strings, which
+    falls back to sorting), combines copies map-side before the shuffle,
+    and the shuffle key includes the reference, which spreads rows evenly
+    however skewed the sensor ids are.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def clean_value(col: Column) -> Column:

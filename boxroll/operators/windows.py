@@ -131,7 +131,8 @@ def window_grid(windows: DataFrame, tier: Tier) -> DataFrame:
     gap_to = F.least(
         micros(F.col("window_start")) - F.lit(width), micros(F.col("last_closed_start"))
     )
-    count = F.floor((gap_to - gap_from) / F.lit(width)).cast("long") + F.lit(1)
+    span = (gap_to - gap_from).cast("decimal(20,0)")
+    count = F.floor(span / F.lit(width).cast("decimal(20,0)")).cast("long") + F.lit(1)
     slots = F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(
         F.array().cast("array<bigint>")
     )
