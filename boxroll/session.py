@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 # Settings that matter at scale: adaptive execution re-plans joins and
 # partition counts from measured sizes, splits skewed partitions (one sensor
 # id may hold a large share of all rows) and only broadcasts a side whose
-# materialised size is under the threshold.
+# materialised size is under the threshold. The exact percentile keeps a
+# small value-to-count map per window; letting a task hash up to 16384
+# windows before it falls back to sorting halves its cost, and the fallback
+# still bounds memory.
 SCALE_SETTINGS = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
