@@ -33,7 +33,6 @@ from pyspark.sql.streaming import StreamingQuery
 from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
 from boxroll.plans.compact import materializer, unseen
 from boxroll.schemas import READING_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from boxroll.sources.summary_store import write_store
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
 
@@ -61,8 +60,8 @@ class StreamCompactor:
         self.on_batch_written = on_batch_written
         self._consumed = [t.input_type for t in tiers[1:]]
         self._initial = f"{self.state_dir}/initial"
-        if self._read(self._initial) is None:
-            write_store(initial_summary.select(*KEYED_SUMMARY_COLUMNS), self._initial)
+        if not self._exists(self._initial):
+            initial_summary.select(*KEYED_SUMMARY_COLUMNS).write.parquet(self._initial)
 
     # -- state -------------------------------------------------------------
 
@@ -72,12 +71,18 @@ class StreamCompactor:
         except AnalysisException:
             return None
 
+    def _exists(self, path: str) -> bool:
+        try:
+            self.spark.read.schema(SUMMARY_SCHEMA).parquet(path)
+            return True
+        except AnalysisException:
+            return False
+
     def _version(self, table: str, batch_id: int) -> str:
         return f"{self.state_dir}/{table}/batch={batch_id}"
 
     def _initial_rows(self) -> DataFrame:
-        df = self.spark.read.parquet(self._initial)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_SCHEMA.fields])
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._initial)
 
     def _open_rows(self, batch_id: int) -> DataFrame:
         if batch_id < 0:
