@@ -113,8 +113,8 @@ def pending_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings left after one pass: not yet in a closed window, or
     impossible to place."""
     tier, windows = _first_tier_windows(spark, data_dir)
-    deduped = dedupe_references(readings(spark, data_dir))
-    return retain(deduped, series_cutoffs(windows, tier)).select(*READING_SCHEMA.fieldNames())
+    kept = retain(readings(spark, data_dir), series_cutoffs(windows, tier))
+    return dedupe_references(kept).select(*READING_SCHEMA.fieldNames())
 
 
 def reading_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ class TierPass:
     """What one tier of a pass computed."""
 
     tier: Tier
-    inputs: DataFrame
+    inputs: DataFrame  # as given; raw readings may still repeat references
     windows: DataFrame
     new_rows: DataFrame
 
@@ -49,8 +49,15 @@ class TierPass:
 
     @property
     def pending(self) -> DataFrame:
-        """Input rows of this tier that survive the pass."""
-        return retain(self.inputs, self.cutoffs)
+        """Input rows of this tier that survive the pass.
+
+        For raw readings the cutoff filter runs before the removal of
+        repeated references: copies of a row share its fate, and only the
+        few surviving rows are then deduplicated instead of all readings a
+        second time.
+        """
+        kept = retain(self.inputs, self.cutoffs)
+        return dedupe_references(kept) if self.tier.reads_readings else kept
 
 
 @dataclass
@@ -138,7 +145,7 @@ def run_pass(
     keep = materialize or (lambda df, name: df)
     deduped = dedupe_references(readings)
     windows = keep(reading_windows(deduped, first, approximate), f"windows_type={first.type_code}")
-    passes = [TierPass(first, deduped, windows, summary_rows(windows, first))]
+    passes = [TierPass(first, readings, windows, summary_rows(windows, first))]
     if "reference" not in summary.columns:
         summary = summary.withColumn("reference", F.lit(None).cast("long"))
     stored = summary.select(*KEYED_SUMMARY_COLUMNS)
