@@ -23,16 +23,15 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 
 def reading_measures(value_col: str = "temperature", approximate: bool = False, accuracy: int = 10000) -> Measures:
-    """Aggregates of a five-minute window over raw values.
-
-    NaN counts as a missing value. The three quartiles share one buffer.
+    """Aggregates of a five-minute window over raw values (NaN already
+    turned into NULL). The three quartiles share one buffer.
     The exact percentile keeps a value-to-count map per window, so a window
     with very many readings of few distinct values stays small; the
     approximate variant keeps a bounded quantile sketch instead.
     """
 
     def value(member):
-        return clean_value(member(value_col))
+        return member(value_col)
 
     def quartiles(member):
         if approximate:
@@ -100,9 +99,14 @@ def reading_windows(
     time_col: str = "datetime",
     value_col: str = "temperature",
 ) -> DataFrame:
-    """:func:`tier_windows` over deduplicated raw readings."""
+    """:func:`tier_windows` over deduplicated raw readings.
+
+    NaN is turned into NULL before aggregation, so every statistic skips it.
+    """
     inputs = readings.select(
-        F.col(id_col).alias("id"), F.col(time_col).alias("datetime"), F.col(value_col).alias("_value")
+        F.col(id_col).alias("id"),
+        F.col(time_col).alias("datetime"),
+        clean_value(F.col(value_col)).alias("_value"),
     )
     return tier_windows(inputs, tier, reading_measures("_value", approximate))
 

@@ -70,16 +70,19 @@ def tier_windows(
     """
     labels = window_labels(F.col(time_col), tier)
     member = labels["in_window"]
+    values = _measure_inputs(inputs, id_col, time_col)
+    # Member-masked inputs are computed once here, in generated code, so
+    # the aggregate functions below read plain columns.
     labelled = placed(inputs, id_col, time_col).select(
         F.col(id_col).alias("id"),
         F.col(time_col).alias("_t"),
         member.alias("_member"),
         labels["charge_start"].alias("window_start"),
-        *[F.col(c) for c in _measure_inputs(inputs, id_col, time_col)],
+        *[F.when(member, F.col(c)).alias(f"_in_{c}") for c in values],
     )
 
     def masked(name: str) -> Column:
-        return F.when(F.col("_member"), F.col(name))
+        return F.col(f"_in_{name}")
 
     aggregated = labelled.groupBy("id", "window_start").agg(
         F.count(F.when(F.col("_member"), F.lit(1))).alias("n"),
