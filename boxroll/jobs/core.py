@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boxroll.operators.coverage import coverage_gate, window_coverage
 from boxroll.operators.extent import series_extent, slice_series, summary_extent
 from boxroll.operators.quality import data_loss_report, duplicate_readings, gap_readings, late_readings
-from boxroll.operators.readings import dedupe_references, quarantine
+from boxroll.operators.readings import dedupe_references, quarantine, unseen
 from boxroll.operators.retention import retain, series_cutoffs
 from boxroll.operators.summarize import reading_windows, rollup, summarize, summary_windows
 from boxroll.operators.windows import assign_windows, window_grid
@@ -139,19 +139,11 @@ def between_window_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_readings(dedupe_references(readings(spark, data_dir)), tier)
 
 
-def new_references(delivery: DataFrame, existing: DataFrame) -> DataFrame:
-    """Rows of ``delivery`` whose reference ``existing`` does not have,
-    one per reference."""
-    known = existing.select(F.col("reference").alias("_known"))
-    fresh = delivery.join(known, delivery["reference"] == known["_known"], "left_anti")
-    return dedupe_references(fresh)
-
-
 def late_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the next delivery for windows the first pass already closed."""
     tier = load_tiers(spark, data_dir)[0]
     first = readings(spark, data_dir)
-    fresh = new_references(next_delivery(spark, data_dir), first)
+    fresh = unseen(next_delivery(spark, data_dir), first)
     return late_readings(first, fresh, tier)
 
 

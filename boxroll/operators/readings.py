@@ -36,3 +36,21 @@ def quarantine(df: DataFrame, id_col: str = "id", time_col: str = "datetime") ->
     """Rows without a series or a time, with the reason they are set aside."""
     reason = quarantine_reason(id_col, time_col)
     return df.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def unseen(delivery: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``delivery`` whose reference ``seen`` does not hold, one per
+    reference.
+
+    Redelivered rows are skipped, so a row never counts twice. A stored
+    reference below the delivery's smallest one cannot match, so the stored
+    side is first limited to ``reference >= min``: that filter reaches the
+    Parquet scan, whose row-group statistics skip the older history when
+    references grow with arrival. The bound is exact; it only saves reading.
+    """
+    lowest = delivery.agg(F.min("reference")).first()[0]
+    if lowest is None:
+        return dedupe_references(delivery)
+    known = seen.where(F.col("reference") >= F.lit(lowest)).select(F.col("reference").alias("_known"))
+    fresh = delivery.join(known, delivery["reference"] == known["_known"], "left_anti")
+    return dedupe_references(fresh)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxroll.operators.readings import dedupe_references
+from boxroll.operators.readings import unseen
 from boxroll.plans.cascade import PassResult, run_pass
 from boxroll.sources.summary_store import read_store, write_store
 from boxroll.tiers import DEFAULT_TIERS, Tier
@@ -84,14 +84,6 @@ def compact(
     return outputs
 
 
-def unseen(delivery: DataFrame, seen_references: DataFrame) -> DataFrame:
-    """Rows of a delivery whose reference was not received before, one
-    per reference. Redelivered rows never count twice."""
-    known = seen_references.select(F.col("reference").alias("_known"))
-    fresh = delivery.join(known, delivery["reference"] == known["_known"], "left_anti")
-    return dedupe_references(fresh)
-
-
 def compact_deliveries(
     spark: SparkSession,
     first: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxroll.operators.readings import dedupe_references, quarantine
+from boxroll.operators.readings import dedupe_references, quarantine, unseen
 from boxroll.operators.windows import placed
 from boxroll.schemas import READING_SCHEMA
 from boxroll.sources.tables import read_readings
@@ -29,14 +29,11 @@ def upsert_by_reference(spark: SparkSession, rows: DataFrame, path: str, partiti
     """Append the rows of ``rows`` whose reference the table at ``path``
     lacks (one per reference).
 
-    The anti-join against the stored references is a shuffle keyed by
-    reference, which spreads evenly however skewed the sensor ids are.
+    The anti-join against the stored references is keyed by reference,
+    which spreads evenly however skewed the sensor ids are.
     """
-    fresh = dedupe_references(rows)
     stored = _existing(spark, path)
-    if stored is not None:
-        known = stored.select(F.col("reference").alias("_known"))
-        fresh = fresh.join(known, fresh["reference"] == known["_known"], "left_anti")
+    fresh = dedupe_references(rows) if stored is None else unseen(rows, stored)
     staged = fresh.select(*rows.columns)
     writer = staged.write.mode("append")
     if partition_by:

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
-from boxroll.plans.compact import materializer, unseen
+from boxroll.operators.readings import unseen
+from boxroll.plans.compact import materializer
 from boxroll.schemas import READING_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
