@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from boxroll.operators.coverage import coverage_gate, window_coverage
 from boxroll.operators.extent import series_extent, slice_series, summary_extent
-from boxroll.operators.quality import data_loss_report, duplicate_readings, gap_readings, late_readings
+from boxroll.operators.quality import (
+    data_loss_report,
+    duplicate_readings,
+    gap_readings,
+    id_variants,
+    late_readings,
+    sensor_outages,
+    summary_drift,
+)
 from boxroll.operators.readings import dedupe_references, quarantine, unseen
 from boxroll.operators.retention import retain, series_cutoffs
 from boxroll.operators.summarize import reading_windows, rollup, summarize, summary_windows
@@ -243,3 +251,19 @@ def sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and day, five-minute windows accepted and rejected."""
     return coverage_daily_report(one_pass(spark, data_dir).audit, load_tiers(spark, data_dir)[0].type_code)
+
+
+def reading_outages(spark: SparkSession, data_dir: str, min_gap_seconds: int = 600) -> DataFrame:
+    """Per sensor, silences of more than ten minutes between readings."""
+    return sensor_outages(readings(spark, data_dir), min_gap_seconds)
+
+
+def split_sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor ids that differ only by case or surrounding spaces."""
+    return id_variants(dedupe_references(readings(spark, data_dir)))
+
+
+def stored_summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows summarised more than once in the summary table, and how
+    their values differ."""
+    return summary_drift(summary(spark, data_dir))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxroll.functions.timecols import window_labels
+from boxroll.functions.timecols import floor_time, window_labels
 from boxroll.operators.readings import clean_value
 from boxroll.operators.retention import cutoff_column
 from boxroll.operators.windows import placed
+from boxroll.schemas import STAT_COLUMNS
 from boxroll.tiers import Tier
 
 
@@ -84,3 +85,60 @@ def data_loss_report(windows: DataFrame, tier: Tier) -> DataFrame:
             *[F.col(c).cast("long").alias(c) for c in ("purged", "used", "in_rejected", "outside")],
         )
     )
+
+
+def sensor_outages(readings: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
+    """Per series, silences longer than ``min_gap_seconds`` between two
+    consecutive readings: id, last reading before, first reading after and
+    the length in seconds.
+
+    Readings are bucketed by the gap length. Two readings at least one
+    bucket width apart cannot share a bucket, so every such silence runs
+    from the last reading of one non-empty bucket to the first reading of
+    the next non-empty bucket of the series. First and last times per
+    bucket combine map-side, and the ordering runs over bucket rows, never
+    over a sensor's raw readings.
+    """
+    width_us = min_gap_seconds * 1_000_000
+    bucket = floor_time(F.col("datetime"), width_us)
+    buckets = (
+        placed(readings)
+        .groupBy("id", bucket.alias("_bucket"))
+        .agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
+    )
+    previous = F.lag("_last").over(Window.partitionBy("id").orderBy("_bucket"))
+    gaps = buckets.select("id", previous.alias("gap_from"), F.col("_first").alias("gap_to"))
+    seconds = (F.col("gap_to") - F.col("gap_from")).cast("decimal(24,6)").cast("double")
+    return gaps.where(F.col("gap_from").isNotNull()).select(
+        "id", "gap_from", "gap_to", seconds.alias("gap_seconds")
+    ).where(F.col("gap_seconds") > F.lit(float(min_gap_seconds)))
+
+
+def id_variants(readings: DataFrame) -> DataFrame:
+    """Sensor ids that differ only by letter case or surrounding spaces.
+
+    Such ids form separate series, so one physical sensor may be split.
+    Returns the normalised key, each stored id and its rows (one per
+    reference), for keys with at least two stored ids.
+    """
+    per_id = placed(readings).groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
+    keyed = per_id.select(F.lower(F.trim(F.col("id"))).alias("key"), "id", "n_rows")
+    spread = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    return keyed.select("*", spread.alias("_ids")).where(F.col("_ids") > 1).select("key", "id", "n_rows")
+
+
+def summary_drift(summary: DataFrame) -> DataFrame:
+    """Windows with several summary rows, with how their values differ:
+    copies, distinct versions of the statistics, and the range of the
+    average. A window whose copies agree has one version."""
+    version = F.to_json(F.struct(*[F.col(c) for c in STAT_COLUMNS]))
+    return (
+        summary.groupBy("id", "type", "datetime")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.countDistinct(version).alias("versions"),
+            F.min("average").alias("average_low"),
+            F.max("average").alias("average_high"),
+        )
+        .where(F.col("copies") >= 2)
+    )

@@ -34,6 +34,9 @@ JOBS = {
     "merged_readings": core.merged_readings,
     "stored_summary_extent": core.stored_summary_extent,
     "summary_slice": core.summary_slice,
+    "reading_outages": core.reading_outages,
+    "split_sensor_ids": core.split_sensor_ids,
+    "stored_summary_drift": core.stored_summary_drift,
 }
 
 # Jobs that write tables; the same statement states what they read back.
@@ -62,7 +65,8 @@ def test_writing_job_matches_reference_sql(spark, data_root, name):
 
 
 ODD = ["five_minute_summaries", "pass_audit", "pass_summary_table", "pending_readings", "sensor_status",
-       "repeated_instants", "unplaceable_readings", "reading_loss", "merged_readings", "late_delivery_rows"]
+       "repeated_instants", "unplaceable_readings", "reading_loss", "merged_readings", "late_delivery_rows",
+       "reading_outages", "split_sensor_ids"]
 
 
 @pytest.mark.parametrize("name", ODD)
@@ -78,3 +82,5 @@ def test_counts_are_not_trivially_empty(spark, data_root):
     audit = core.pass_audit(spark, data_dir)
     assert audit.where("status = 'inserted'").count() > 0
     assert audit.where("status = 'not_enough_data'").count() > 0
+    assert core.reading_outages(spark, data_dir).count() > 0
+    assert core.split_sensor_ids(spark, data_dir).count() > 0
