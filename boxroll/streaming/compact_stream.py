@@ -18,7 +18,9 @@ a re-run rewrites identical versions: no summary is repeated and no pending
 reading is lost or counted twice. The state per series stays small (at most
 a window's worth of readings, an hour of five-minute rows and a day of
 hourly rows), except for the received references, which are needed to skip
-redeliveries exactly.
+redeliveries exactly; each batch reads only those at or above its own
+smallest reference. Versions older than the previous batch are no longer
+read and can be pruned by the owner of the state folder.
 """
 
 from __future__ import annotations
@@ -122,14 +124,22 @@ class StreamCompactor:
 
     # -- running -----------------------------------------------------------
 
-    def start(self, source: DataFrame) -> StreamingQuery:
-        """Process everything now available on ``source``, then stop."""
-        return (
-            source.writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
+    def start(self, source: DataFrame, processing_time: str | None = None) -> StreamingQuery:
+        """Start compacting ``source``.
+
+        Without ``processing_time`` the query processes everything now
+        available and stops (``availableNow``); with it, for example
+        ``"1 minute"``, it keeps running and starts a micro-batch at that
+        interval whenever new files have arrived.
+        """
+        writer = source.writeStream.foreachBatch(self.process).option(
+            "checkpointLocation", f"{self.state_dir}/checkpoint"
         )
+        if processing_time is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=processing_time)
+        return writer.start()
 
     def last_batch(self) -> int:
         """Id of the latest batch that wrote its state, or -1."""

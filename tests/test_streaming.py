@@ -67,3 +67,20 @@ def test_replayed_batch_is_harmless(spark):
     crashed = run_stream(spark, scratch_dir(spark, "t-crash"), first, second, stop_after_first_write)
     assert stops == [0]
     assert normalise(crashed.summary_table().collect()) == normalise(clean.summary_table().collect())
+
+
+def test_processing_time_trigger_keeps_running_until_stopped(spark):
+    first, second = deliveries(spark)
+    work = scratch_dir(spark, "t-continuous")
+    landing = f"{work}/landing"
+    first.write.parquet(landing)
+    compactor = StreamCompactor(spark, f"{work}/state", empty_summary(spark))
+    query = compactor.start(reading_stream(spark, landing), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        second.write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    batch = compact_deliveries(spark, first, second, empty_summary(spark), scratch_dir(spark, "t-batch2"))
+    assert normalise(compactor.summary_table().collect()) == normalise(batch.read_summary(spark).collect())
