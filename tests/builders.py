@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from boxroll.schemas import READING_SCHEMA, SUMMARY_SCHEMA, STAT_COLUMNS
+from boxroll.schemas import READING_SCHEMA, STAT_COLUMNS, SUMMARY_SCHEMA
+
+__all__ = ["READING_SCHEMA", "MIDNIGHT", "at", "readings", "series", "summary_rows", "stats"]
 
 MIDNIGHT = datetime(2026, 3, 2)
 

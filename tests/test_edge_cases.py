@@ -247,3 +247,25 @@ def test_one_pass_carries_readings_to_an_hour(spark):
     table = result.summary_table
     assert table.where(F.col("type") == 2).count() == 1
     assert table.where(F.col("type") == 1).count() == 0
+
+
+def test_grid_spans_a_stray_early_date(spark):
+    """A reading dated weeks (and one before 1970) ahead of the bulk makes
+    the grid list every empty window in between."""
+    from datetime import datetime, timedelta
+
+    from boxroll.operators.summarize import reading_windows
+    from boxroll.operators.windows import window_grid
+
+    tier = DEFAULT_TIERS[0]
+    for stray, sid in ((datetime(2026, 1, 1, 0, 2, 30), "a"), (datetime(1969, 12, 31, 23, 58), "b")):
+        rows = B.series(spark, GRID, sid=sid).unionByName(
+            spark.createDataFrame([(999, sid, stray, 1.0)], B.READING_SCHEMA)
+        )
+        grid = window_grid(reading_windows(rows, tier), tier)
+        first = stray - timedelta(minutes=stray.minute % 5, seconds=stray.second)
+        expected = int((B.at(0) - first).total_seconds() // 300) + 1
+        got = grid.orderBy("window_start").collect()
+        assert len(got) == expected
+        assert got[0]["window_start"] == first and got[-1]["window_start"] == B.at(0)
+        assert sum(r["n_charged"] for r in got) == 61
