@@ -8,6 +8,7 @@ being silently cast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxroll.schemas import READING_SCHEMA, SUMMARY_SCHEMA, TIER_SCHEMA
@@ -37,9 +38,11 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, READING_SCHEMA)
 
 
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """A summary table: reference, datetime, id, statistics, type."""
-    return read_declared(spark, path, SUMMARY_SCHEMA)
+def read_summary(spark: SparkSession, path: str, type_code: int | None = None) -> DataFrame:
+    """A summary table: reference, datetime, id, statistics, type;
+    optionally one tier, with the filter pushed to the scan."""
+    df = read_declared(spark, path, SUMMARY_SCHEMA)
+    return df if type_code is None else df.where(F.col("type") == F.lit(type_code))
 
 
 def read_tiers(spark: SparkSession, path: str) -> DataFrame:

@@ -41,3 +41,11 @@ def test_one_aggregation_shuffle_per_tier(spark, data_root):
     shuffles the per-window rows by series."""
     text = plan(core.five_minute_summaries(spark, f"{data_root}/sf0.001"))
     assert text.count("Exchange hashpartitioning") == 3
+
+
+def test_summary_reader_pushes_the_tier_filter(spark, data_root):
+    from boxroll.sources.tables import read_summary
+
+    df = read_summary(spark, f"{data_root}/sf0.001/summary.parquet", type_code=3)
+    assert "EqualTo(type,3)" in plan(df)
+    assert df.where("type <> 3").count() == 0

@@ -14,11 +14,12 @@ from compare import normalise
 
 SETTINGS = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 
-# Up to two sensors, readings on a 5-second grid over about 25 minutes,
-# with dropped slots, repeated instants and sub-second offsets.
+# Up to two sensors and rows without a sensor, readings on a 5-second grid
+# over about 25 minutes, with dropped slots, repeated instants, sub-second
+# offsets and missing temperatures.
 reading_rows = st.lists(
     st.tuples(
-        st.sampled_from(["a", "b"]),
+        st.sampled_from(["a", "b", "b", None]),
         st.integers(min_value=0, max_value=300),
         st.sampled_from([0.0, 0.0, 0.0, 0.4, 2.5]),
         st.one_of(st.none(), st.floats(min_value=-20, max_value=40, allow_nan=False).map(lambda x: round(x, 1))),
