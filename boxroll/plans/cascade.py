@@ -22,7 +22,7 @@ from boxroll.operators.audit import window_audit
 from boxroll.operators.readings import dedupe_references
 from boxroll.operators.retention import retain, series_cutoffs
 from boxroll.operators.summarize import reading_windows, summary_rows, summary_windows
-from boxroll.schemas import STAT_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from boxroll.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
 # Columns of a summary row as it flows between tiers: the stored key is
@@ -163,4 +163,4 @@ def cascade(readings: DataFrame, summary: DataFrame, tiers: tuple[Tier, ...] = D
     return run_pass(readings, summary, tiers).new_summaries
 
 
-__all__ = ["STAT_COLUMNS", "PassResult", "TierPass", "cascade", "empty_summary", "run_pass"]
+__all__ = ["KEYED_SUMMARY_COLUMNS", "PassResult", "TierPass", "cascade", "empty_summary", "run_pass"]
