@@ -25,7 +25,7 @@ from boxroll.operators.quality import (
     summary_drift,
 )
 from boxroll.operators.readings import dedupe_references, quarantine, unseen
-from boxroll.operators.retention import retain, series_cutoffs
+from boxroll.operators.retention import pending_age, retain, series_cutoffs
 from boxroll.operators.summarize import reading_windows, rollup, summarize, summary_windows
 from boxroll.operators.windows import assign_windows, window_grid
 from boxroll.plans.cascade import empty_summary, run_pass
@@ -267,3 +267,9 @@ def stored_summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows summarised more than once in the summary table, and how
     their values differ."""
     return summary_drift(summary(spark, data_dir))
+
+
+def pending_reading_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, how far its oldest pending reading lags its latest one
+    after a pass."""
+    return pending_age(pending_readings(spark, data_dir), readings(spark, data_dir))

@@ -52,3 +52,29 @@ def retain(rows: DataFrame, cutoffs: DataFrame, id_col: str = "id", time_col: st
     joined = rows.join(keyed, rows[id_col] == keyed["_cut_id"], "left")
     keep = F.col("_cutoff").isNull() | F.col(time_col).isNull() | (F.col(time_col) > F.col("_cutoff"))
     return joined.where(keep).select(*rows.columns)
+
+
+def pending_age(pending: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per series with pending readings: the oldest pending reading, the
+    series' latest reading, their distance in seconds and the pending rows.
+
+    A large distance means the series' windows do not close: for example a
+    sensor that went silent in the middle of a window, or rows dated far
+    ahead that keep earlier windows open. Rows without a sensor or time are
+    left out; both inputs are reduced to one small row per series before
+    they are joined.
+    """
+    waiting = (
+        pending.where(F.col("id").isNotNull() & F.col("datetime").isNotNull())
+        .groupBy("id")
+        .agg(F.min("datetime").alias("oldest_pending"), F.count(F.lit(1)).alias("pending_readings"))
+    )
+    latest = (
+        readings.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max("datetime").alias("latest_reading"))
+    )
+    seconds = (F.col("latest_reading") - F.col("oldest_pending")).cast("decimal(24,6)").cast("double")
+    return waiting.join(latest, "id").select(
+        "id", "oldest_pending", "latest_reading", seconds.alias("pending_seconds"), "pending_readings"
+    )

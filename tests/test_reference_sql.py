@@ -37,6 +37,7 @@ JOBS = {
     "reading_outages": core.reading_outages,
     "split_sensor_ids": core.split_sensor_ids,
     "stored_summary_drift": core.stored_summary_drift,
+    "pending_reading_age": core.pending_reading_age,
 }
 
 # Jobs that write tables; the same statement states what they read back.
@@ -66,7 +67,7 @@ def test_writing_job_matches_reference_sql(spark, data_root, name):
 
 ODD = ["five_minute_summaries", "pass_audit", "pass_summary_table", "pending_readings", "sensor_status",
        "repeated_instants", "unplaceable_readings", "reading_loss", "merged_readings", "late_delivery_rows",
-       "reading_outages", "split_sensor_ids"]
+       "reading_outages", "split_sensor_ids", "pending_reading_age"]
 
 
 @pytest.mark.parametrize("name", ODD)
