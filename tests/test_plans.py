@@ -49,3 +49,13 @@ def test_summary_reader_pushes_the_tier_filter(spark, data_root):
     df = read_summary(spark, f"{data_root}/sf0.001/summary.parquet", type_code=3)
     assert "EqualTo(type,3)" in plan(df)
     assert df.where("type <> 3").count() == 0
+
+
+def test_retention_broadcasts_measured_cutoffs(spark, data_root):
+    """After execution the cutoff join is a broadcast chosen from the
+    cutoffs' measured size, so raw readings are never shuffled by sensor."""
+    df = core.pending_readings(spark, f"{data_root}/sf0.01")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final
+    assert "SortMergeJoin" not in final
