@@ -245,7 +245,7 @@ def pass_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor freshness after one pass."""
-    return series_status(readings(spark, data_dir), one_pass(spark, data_dir))
+    return series_status(readings(spark, data_dir), summary(spark, data_dir), one_pass(spark, data_dir))
 
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from boxroll.operators.readings import unseen
 from boxroll.plans.cascade import PassResult, run_pass
+from boxroll.schemas import READING_SCHEMA
 from boxroll.sources.summary_store import read_store, write_store
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
@@ -47,7 +48,7 @@ class PassOutputs:
         return read_store(spark, self.summary, keyed=False)
 
     def read_pending(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.pending_readings)
+        return spark.read.schema(READING_SCHEMA).parquet(self.pending_readings)
 
 
 def materializer(spark: SparkSession, folder: str, mode: str = "errorifexists"):
@@ -56,7 +57,7 @@ def materializer(spark: SparkSession, folder: str, mode: str = "errorifexists"):
     def keep(df: DataFrame, name: str) -> DataFrame:
         path = f"{folder}/{name}"
         df.write.mode(mode).parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
     return keep
 

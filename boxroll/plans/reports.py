@@ -38,9 +38,10 @@ def pass_outcome_counts(result: PassResult, tier_table: DataFrame) -> DataFrame:
     )
 
 
-def series_status(readings: DataFrame, result: PassResult) -> DataFrame:
-    """Per sensor: latest reading, latest row of each tier after the pass,
-    and readings still pending.
+def series_status(readings: DataFrame, summary: DataFrame, result: PassResult) -> DataFrame:
+    """Per sensor of ``readings`` or ``summary``, the inputs of the pass: latest
+    reading, latest row of each tier after the pass, and readings still pending.
+    A sensor whose rows were all purged is listed without times.
 
     The three per-sensor aggregates are stacked and merged in one grouping
     rather than joined, so the report costs one shuffle of small rows.
@@ -77,13 +78,14 @@ def series_status(readings: DataFrame, result: PassResult) -> DataFrame:
                 F.lit(1).alias("pending"),
             )
         )
+        .unionByName(summary.select("id").distinct(), allowMissingColumns=True)
     )
     return stacked.groupBy("id").agg(
         F.max("last_reading").alias("last_reading"),
         F.max("last_5min").alias("last_5min"),
         F.max("last_hour").alias("last_hour"),
         F.max("last_day").alias("last_day"),
-        F.sum("pending").cast("long").alias("pending_readings"),
+        F.coalesce(F.sum("pending"), F.lit(0)).cast("long").alias("pending_readings"),
     )
 
 

@@ -8,21 +8,13 @@ rows are never rewritten.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxroll.operators.readings import dedupe_references, quarantine, unseen
 from boxroll.operators.windows import placed
 from boxroll.schemas import READING_SCHEMA
-from boxroll.sources.tables import read_readings
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from boxroll.sources.tables import read_if_written, read_readings
 
 
 def upsert_by_reference(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -32,7 +24,7 @@ def upsert_by_reference(spark: SparkSession, rows: DataFrame, path: str, partiti
     The anti-join against the stored references is keyed by reference,
     which spreads evenly however skewed the sensor ids are.
     """
-    stored = _existing(spark, path)
+    stored = read_if_written(spark, path, rows.schema)
     fresh = dedupe_references(rows) if stored is None else unseen(rows, stored)
     staged = fresh.select(*rows.columns)
     writer = staged.write.mode("append")
@@ -64,5 +56,5 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The readings table in its declared columns."""
-    df = spark.read.parquet(table)
+    df = spark.read.schema(READING_SCHEMA).parquet(table)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in READING_SCHEMA.fields])

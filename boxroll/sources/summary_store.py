@@ -11,10 +11,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from boxroll.schemas import SUMMARY_ROW_SCHEMA, SUMMARY_SCHEMA
 
 PARTITIONS = ["type", "date"]
+STORED_SCHEMA = StructType([*SUMMARY_SCHEMA.fields, StructField("date", DateType())])
 
 
 def _with_date(df: DataFrame) -> DataFrame:
@@ -47,11 +49,11 @@ def read_store(
     """Read the store back, optionally one tier and one day.
 
     The filters are on partition columns, so only matching directories are
-    listed and scanned. ``keyed`` selects the schema with or without the
-    ``reference`` row key.
+    scanned. ``keyed`` selects the schema with or without the ``reference``
+    row key. A store without any row reads as an empty table.
     """
     schema = SUMMARY_SCHEMA if keyed else SUMMARY_ROW_SCHEMA
-    df = spark.read.parquet(path)
+    df = spark.read.schema(STORED_SCHEMA).parquet(path)
     if type_code is not None:
         df = df.where(F.col("type") == F.lit(type_code))
     if day is not None:
@@ -68,13 +70,13 @@ def replace_days(rows: DataFrame, path: str, days: list[str], type_codes: list[i
     on its own, including with no rows, so a day that lost all its rows of
     a tier is emptied too.
     """
-    _with_date(rows).write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
-    spark = rows.sparkSession
-    staged = spark.read.parquet(staging)
+    dated = _with_date(rows)
+    dated.write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(staging)
+    staged = rows.sparkSession.read.schema(dated.schema).parquet(staging)
     columns = [c for c in staged.columns if c not in PARTITIONS]
     for type_code in type_codes:
         for day in days:
             part = staged.where(
                 (F.col("type") == F.lit(type_code)) & (F.col("date") == F.lit(str(day)).cast("date"))
             ).select(*columns)
-            part.coalesce(1).write.mode("overwrite").parquet(f"{path}/type={type_code}/date={day}")
+            part.write.mode("overwrite").parquet(f"{path}/type={type_code}/date={day}")

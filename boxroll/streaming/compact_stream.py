@@ -10,7 +10,8 @@ rows, and keeps its state as versioned tables:
 * ``open/batch=K``: five-minute and hourly rows waiting for roll-up,
 * ``history/batch=K``: top-tier (daily) rows made by batch K, append-only,
 * ``received/batch=K``: references first received in batch K,
-* ``audit/batch=K``: the window audit of batch K.
+* ``audit/batch=K``: the window audit of batch K,
+* ``done/batch=K``: written last, when all tables of batch K are complete.
 
 Batch K reads version K-1 and overwrites version K. Structured Streaming
 re-runs a batch that was not recorded as done with the same input files, so
@@ -25,17 +26,19 @@ read and can be pruned by the owner of the state folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
 from boxroll.operators.readings import unseen
 from boxroll.plans.compact import materializer
 from boxroll.schemas import READING_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from boxroll.sources.tables import read_if_written
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
 
@@ -62,24 +65,25 @@ class StreamCompactor:
         self.tiers = tiers
         self.on_batch_written = on_batch_written
         self._consumed = [t.input_type for t in tiers[1:]]
-        self._initial = f"{self.state_dir}/initial"
-        if not self._exists(self._initial):
-            initial_summary.select(*KEYED_SUMMARY_COLUMNS).write.parquet(self._initial)
+        self._initial = self._initial_folder() or self._write_initial(initial_summary)
 
     # -- state -------------------------------------------------------------
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+    def _read(self, table: str, schema: str | StructType) -> DataFrame | None:
+        return read_if_written(self.spark, f"{self.state_dir}/{table}", schema)
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.schema(SUMMARY_SCHEMA).parquet(path)
-            return True
-        except AnalysisException:
-            return False
+    def _initial_folder(self) -> str | None:
+        """The folder with the stored summaries the stream started from, if it was written completely."""
+        named = self._read("initial", "folder string")
+        first = named.orderBy("folder").first() if named is not None else None
+        return first and f"{self.state_dir}/{first[0]}"
+
+    def _write_initial(self, summary: DataFrame) -> str:
+        """Writes them to a new folder, and only then its name: a crash in between leaves no half-read start."""
+        folder = f"initial-{uuid.uuid4().hex}"
+        summary.select(*KEYED_SUMMARY_COLUMNS).write.parquet(f"{self.state_dir}/{folder}")
+        self.spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{self.state_dir}/initial")
+        return f"{self.state_dir}/{folder}"
 
     def _version(self, table: str, batch_id: int) -> str:
         return f"{self.state_dir}/{table}/batch={batch_id}"
@@ -98,7 +102,7 @@ class StreamCompactor:
         return self.spark.read.schema(READING_SCHEMA).parquet(self._version("pending", batch_id))
 
     def _received_before(self, batch_id: int) -> DataFrame:
-        received = self._read(f"{self.state_dir}/received")
+        received = self._read("received", "reference bigint, batch int")
         if received is None:
             return self.spark.createDataFrame([], "reference bigint")
         return received.where(F.col("batch") < F.lit(batch_id)).select("reference")
@@ -119,6 +123,7 @@ class StreamCompactor:
         if top.tier.type_code not in self._consumed:
             top.new_rows.write.mode("overwrite").parquet(self._version("history", batch_id))
         result.audit.write.mode("overwrite").parquet(self._version("audit", batch_id))
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self._version("done", batch_id))
         if self.on_batch_written is not None:
             self.on_batch_written(batch_id)
 
@@ -142,18 +147,17 @@ class StreamCompactor:
         return writer.start()
 
     def last_batch(self) -> int:
-        """Id of the latest batch that wrote its state, or -1."""
-        opened = self._read(f"{self.state_dir}/open")
-        if opened is None:
-            return -1
-        return opened.select(F.max("batch")).first()[0]
+        """Id of the latest batch that wrote all its tables, or -1."""
+        done = self._read("done", "id bigint, batch int")
+        last = None if done is None else done.agg(F.max("batch")).first()[0]
+        return -1 if last is None else last
 
     def summary_table(self, batch_id: int | None = None) -> DataFrame:
         """The summary table as of ``batch_id`` (default: the latest)."""
         batch_id = self.last_batch() if batch_id is None else batch_id
         kept = self._initial_rows().where(~F.col("type").isin(self._consumed)).select(*SUMMARY_COLUMNS)
         parts = [kept, self._open_rows(batch_id).select(*SUMMARY_COLUMNS)]
-        history = self._read(f"{self.state_dir}/history")
+        history = self._read("history", StructType([*SUMMARY_SCHEMA.fields, StructField("batch", IntegerType())]))
         if history is not None:
             parts.append(history.where(F.col("batch") <= F.lit(batch_id)).select(*SUMMARY_COLUMNS))
         out = parts[0]
