@@ -136,15 +136,19 @@ def train(texts: list[str], toxic: list[int], steps: int = 60) -> ToxicityModel:
     (likelihood ratio over 24). The field learns from words so labelled.
     """
     marked = np.array(toxic, dtype=bool)
-    words = [t.split() for t in texts]
+    one: dict[str, str] = {}  # each word is kept once
+    words = [[one.setdefault(x, x) for x in t.split()] for t in texts]
     counts = (Counter(), Counter())
-    for w, y in zip(words, toxic):
-        counts[y].update({t for x in set(w) for t in _traits(x)})
+    for w in (w for w, y in zip(words, toxic) if y):
+        counts[1].update({t for x in set(w) for t in _traits(x)})
+    counts = (counts[0], Counter({t: n for t, n in counts[1].items() if n >= 4}))
+    for w in (w for w, y in zip(words, toxic) if not y):
+        counts[0].update({t for x in set(w) for t in _traits(x) if t in counts[1]})
     n1, n0 = int(marked.sum()), int((~marked).sum())
     strong = {}
     for trait, a in counts[1].items():
         b = counts[0][trait]
-        if a >= 4 and a * n0 > 3 * b * n1:
+        if a * n0 > 3 * b * n1:
             share = (a + b) / (n0 + n1)
             if 2 * (a * log(a / (n1 * share)) + (b * log(b / (n0 * share)) if b else 0)) > 24:
                 strong[trait] = len(strong)
@@ -152,7 +156,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 60) -> ToxicityModel:
     # Words without strong traits are all alike to the field: kind 0.
     kinds: dict[str, int] = {}
     sets: dict[tuple[int, ...], int] = {(): 0}
-    for x in {x for w in words for x in w}:
+    for x in one:
         kinds[x] = sets.setdefault(tuple(strong[t] for t in _traits(x) if t in strong), len(sets))
     has = np.zeros((len(sets), len(strong)))
     for traits, k in sets.items():
@@ -181,6 +185,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 60) -> ToxicityModel:
     model = ToxicityModel(tuple(zip(strong, weights.tolist())), float(bias), transition, np.zeros(4))
     if words:
         model.document = _logistic(np.concatenate([_figures(model.words(words[k : k + 200])) for k in range(0, len(words), 200)]), marked)
+        _emissions.cache_clear()
     return model
 
 
@@ -193,7 +198,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 5000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 4000) -> ToxicityModel:
     """The model for ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``.
 
     It is fitted on the driver to at most ``most`` labelled documents, chosen by a hash
