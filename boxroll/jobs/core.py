@@ -29,8 +29,10 @@ from boxroll.operators.retention import pending_age, retain, series_cutoffs
 from boxroll.operators.summarize import reading_windows, rollup, summarize, summary_windows
 from boxroll.operators.windows import assign_windows, window_grid
 from boxroll.plans.cascade import empty_summary, run_pass
+from boxroll.plans.compact import materializer
 from boxroll.plans.reports import coverage_daily_report, pass_outcome_counts, series_status
 from boxroll.schemas import READING_SCHEMA
+from boxroll.session import scratch_dir
 from boxroll.sources.tables import read_readings, read_summary, read_tiers
 from boxroll.tiers import Tier, tiers_from_table
 
@@ -121,7 +123,8 @@ def pending_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings left after one pass: not yet in a closed window, or
     impossible to place."""
     tier, windows = _first_tier_windows(spark, data_dir)
-    kept = retain(readings(spark, data_dir), series_cutoffs(windows, tier))
+    written = materializer(spark, scratch_dir(spark, "retain"))
+    kept = retain(readings(spark, data_dir), written(series_cutoffs(windows, tier), "cutoffs"))
     return dedupe_references(kept).select(*READING_SCHEMA.fieldNames())
 
 

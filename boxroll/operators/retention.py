@@ -43,10 +43,11 @@ def retain(rows: DataFrame, cutoffs: DataFrame, id_col: str = "id", time_col: st
     """Rows a pass keeps: those after their series' cutoff, rows of series
     without a closed window, and rows with a NULL id or time.
 
-    The cutoff table has one row per series. Adaptive execution broadcasts
-    it when its measured size is small and otherwise splits the partitions
-    of hot series on the row side, so one sensor holding a large share of
-    the rows does not end up in one task.
+    The cutoff table has one row per series. Give it as a written table: its
+    size is then known when the join is planned, and a small one is broadcast
+    without a shuffle of the rows. Otherwise adaptive execution splits the
+    partitions of hot series on the row side, so one sensor holding a large
+    share of the rows does not end up in one task.
     """
     keyed = cutoffs.select(F.col("id").alias("_cut_id"), F.col("cutoff").alias("_cutoff"))
     joined = rows.join(keyed, rows[id_col] == keyed["_cut_id"], "left")
@@ -54,6 +55,13 @@ def retain(rows: DataFrame, cutoffs: DataFrame, id_col: str = "id", time_col: st
     return joined.where(keep).select(*rows.columns)
 
 
+def purged(rows: DataFrame, cutoffs: DataFrame, id_col: str = "id", time_col: str = "datetime") -> DataFrame:
+    """Rows a pass consumes: all that :func:`retain` does not keep."""
+    keyed = cutoffs.select(F.col("id").alias("_cut_id"), F.col("cutoff").alias("_cutoff"))
+    joined = rows.join(keyed, rows[id_col] == keyed["_cut_id"])
+    return joined.where(F.col(time_col) <= F.col("_cutoff")).select(*rows.columns)
+
+
 def pending_age(pending: DataFrame, readings: DataFrame) -> DataFrame:
     """Per series with pending readings: the oldest pending reading, the
     series' latest reading, their distance in seconds and the pending rows.

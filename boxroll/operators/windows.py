@@ -19,6 +19,7 @@ projection of this one aggregate.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from boxroll.functions.timecols import add_micros, floor_time, from_micros, micros, window_labels
 from boxroll.tiers import Tier
 
+# Empty windows of a gap that one row expands into at a time.
+GAP_BLOCK = 8192
+
 # Maps an output name to an aggregate built from a member-masked column
 # getter: ``measure(member) -> Column`` where ``member(name)`` is the input
 # column ``name`` for member rows and NULL for gap rows.
@@ -68,17 +72,19 @@ def tier_windows(
     time), last_closed_start (start of the series' latest closed window),
     prev_start (previous row's window_start in the series) and closed.
     """
-    labels = window_labels(F.col(time_col), tier)
-    member = labels["in_window"]
     values = _measure_inputs(inputs, id_col, time_col)
+    # Moved ahead by just under a step, a gap row falls into the next window
+    # and a member stays in its own. The row is a member if that window has
+    # begun at the row's true time.
+    ahead = F.col("_t") + F.lit(timedelta(microseconds=tier.step_us - 1))
+    charged = placed(inputs, id_col, time_col).select(
+        F.col(id_col).alias("id"), F.col(time_col).alias("_t"), *[F.col(c).alias(f"_in_{c}") for c in values]
+    ).withColumn("window_start", F.window(ahead, f"{tier.width_us} microseconds")["start"])
+    member = F.col("_t") >= F.col("window_start")
     # Member-masked inputs are computed once here, in generated code, so
     # the aggregate functions below read plain columns.
-    labelled = placed(inputs, id_col, time_col).select(
-        F.col(id_col).alias("id"),
-        F.col(time_col).alias("_t"),
-        member.alias("_member"),
-        labels["charge_start"].alias("window_start"),
-        *[F.when(member, F.col(c)).alias(f"_in_{c}") for c in values],
+    labelled = charged.select(
+        "id", "_t", "window_start", member.alias("_member"), *[F.when(member, F.col(f"_in_{c}")).alias(f"_in_{c}") for c in values]
     )
 
     def masked(name: str) -> Column:
@@ -120,8 +126,9 @@ def window_grid(windows: DataFrame, tier: Tier) -> DataFrame:
     A pass steps through windows from the series' earliest input time,
     rounded down, to its latest closed window. Empty windows are rebuilt
     from the gaps between consecutive non-empty windows of
-    :func:`tier_windows`, so no join and no cross product is needed; a
-    long gap expands inside one task into its own rows.
+    :func:`tier_windows`, so no join and no cross product is needed. A gap
+    expands into blocks first, then each block into windows, so that a
+    reading dated centuries away builds no huge array.
 
     Returns id, window_start, window_end, n, n_charged and empty (true for
     windows without input rows).
@@ -136,11 +143,13 @@ def window_grid(windows: DataFrame, tier: Tier) -> DataFrame:
     )
     span = (gap_to - gap_from).cast("decimal(20,0)")
     count = F.floor(span / F.lit(width).cast("decimal(20,0)")).cast("long") + F.lit(1)
-    slots = F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    blocks = F.when(
+        count > 0, F.sequence(F.lit(0).cast("long"), count - 1, F.lit(GAP_BLOCK).cast("long"))
+    ).otherwise(F.array().cast("array<bigint>"))
+    slots = F.sequence("_first", F.least(F.col("_first") + (GAP_BLOCK - 1), F.col("_count") - 1))
     empties = (
-        windows.select("id", gap_from.alias("_from"), F.explode(slots).alias("_k"))
+        windows.select("id", gap_from.alias("_from"), count.alias("_count"), F.explode(blocks).alias("_first"))
+        .select("id", "_from", F.explode(slots).alias("_k"))
         .select(
             "id",
             from_micros(F.col("_from") + F.col("_k") * F.lit(width)).alias("window_start"),

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxroll.operators.audit import window_audit
 from boxroll.operators.readings import dedupe_references
-from boxroll.operators.retention import retain, series_cutoffs
+from boxroll.operators.retention import purged, retain, series_cutoffs
 from boxroll.operators.summarize import reading_windows, summary_rows, summary_windows
 from boxroll.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from boxroll.tiers import DEFAULT_TIERS, Tier
@@ -38,10 +38,11 @@ class TierPass:
     inputs: DataFrame  # as given; raw readings may still repeat references
     windows: DataFrame
     new_rows: DataFrame
+    keep: Callable[[DataFrame, str], DataFrame]
 
-    @property
+    @cached_property
     def cutoffs(self) -> DataFrame:
-        return series_cutoffs(self.windows, self.tier)
+        return self.keep(series_cutoffs(self.windows, self.tier), f"cutoffs_type={self.tier.type_code}")
 
     @property
     def audit(self) -> DataFrame:
@@ -59,6 +60,11 @@ class TierPass:
         kept = retain(self.inputs, self.cutoffs)
         return dedupe_references(kept) if self.tier.reads_readings else kept
 
+    @property
+    def consumed(self) -> DataFrame:
+        """Input rows of this tier that the pass purges."""
+        return purged(self.inputs, self.cutoffs)
+
 
 @dataclass
 class PassResult:
@@ -135,7 +141,7 @@ def run_pass(
     until an output is used.
 
     ``materialize(df, name)``, when given, stores each tier's window
-    aggregate and returns it read back. A caller that writes several
+    aggregate and purge cutoffs and returns them read back. A caller that writes several
     outputs of the pass then computes each aggregate once, and the written
     copy also cuts the lineage back to the raw readings.
     """
@@ -145,7 +151,7 @@ def run_pass(
     keep = materialize or (lambda df, name: df)
     deduped = dedupe_references(readings)
     windows = keep(reading_windows(deduped, first, approximate), f"windows_type={first.type_code}")
-    passes = [TierPass(first, readings, windows, summary_rows(windows, first))]
+    passes = [TierPass(first, readings, windows, summary_rows(windows, first), keep)]
     if "reference" not in summary.columns:
         summary = summary.withColumn("reference", F.lit(None).cast("long"))
     stored = summary.select(*KEYED_SUMMARY_COLUMNS)
@@ -154,7 +160,7 @@ def run_pass(
         made = below.new_rows.select(F.lit(None).cast("long").alias("reference"), *SUMMARY_COLUMNS)
         inputs = stored.where(F.col("type") == F.lit(tier.input_type)).unionByName(made)
         windows = keep(summary_windows(inputs, tier), f"windows_type={tier.type_code}")
-        passes.append(TierPass(tier, inputs, windows, summary_rows(windows, tier)))
+        passes.append(TierPass(tier, inputs, windows, summary_rows(windows, tier), keep))
     return PassResult(passes, summary)
 
 
