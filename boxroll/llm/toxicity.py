@@ -79,7 +79,7 @@ def _moves(starts: np.ndarray, m: np.ndarray, forward: np.ndarray, backward: np.
 class _Emissions(dict):
     """How far each word speaks for toxicity by itself, worked out on first use; at most ``most`` words are kept."""
 
-    def __init__(self, traits: dict[str, float], most: int = 1_000_000) -> None:
+    def __init__(self, traits: dict[str, float], most: int = 200_000) -> None:
         super().__init__()
         self.traits, self.most = traits, most
 
@@ -213,6 +213,22 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most:
     return train([r[1] for r in sample], [r[2] for r in sample])
 
 
+def _portions(column: pa.Array, most: int = 1 << 17) -> Iterator[tuple[list[str], list[list[str]]]]:
+    """The texts of a column and their words, in turns of about ``most`` words; a longer text is one turn."""
+    texts: list[str] = []
+    words: list[list[str]] = []
+    n = 0
+    for value in column:
+        texts.append(value.as_py() or "")
+        words.append(texts[-1].split())
+        n += len(words[-1])
+        if n >= most:
+            yield texts, words
+            texts, words, n = [], [], 0
+    if texts:
+        yield texts, words
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans`` of every document.
 
@@ -222,25 +238,15 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held: list[tuple] = []
-            n = 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append((doc_id, text.as_py() or "", words := (text.as_py() or "").split()))
-                n += len(words)
-                if n > 1 << 17:
-                    yield scored(held)
-                    held, n = [], 0
-            if held:
-                yield scored(held)
-
-    def scored(held: list[tuple]) -> pa.RecordBatch:
-        chances = model.words([w for _, _, w in held])
-        scores = model.scores(chances)
-        spans = [_spans(text, words, chance) for (_, text, words), chance in zip(held, chances)]
-        ids = pa.array([i.as_py() for i, _, _ in held], held[0][0].type)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-        return pa.RecordBatch.from_arrays([ids, pa.array(scores, pa.float64()), pa.array(spans, kind)], names=["doc_id", "score", "spans"])
+        for batch in batches:
+            at = 0
+            for texts, words in _portions(batch["text"]):
+                chances = model.words(words)
+                spans = [_spans(*one) for one in zip(texts, words, chances)]
+                columns = [batch["doc_id"].slice(at, len(texts)), pa.array(model.scores(chances), pa.float64()), pa.array(spans, kind)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "spans"])
+                at += len(texts)
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -267,11 +273,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep: list[float] = []
-            texts = [(t.as_py() or "").split() for t in batch.column(at)]
-            for k in range(0, len(texts), 200):
-                keep.extend(model.scores(model.words(texts[k : k + 200])))
-            yield batch.filter(pa.array([s < limit for s in keep], pa.bool_()))
+            scores = [model.scores(model.words(words)) for _, words in _portions(batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
 
     at = docs.columns.index("text")
     return docs.mapInArrow(run, docs.schema)
