@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total])):
                     rows.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b]))
                 held += len(ids)
-                if held > 1 << 24:
+                if held > 1 << 22:
                     yield _batch(rows, names)
                     rows, held = [], 0
             if rows:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from math import log
 
 import numpy as np
@@ -90,12 +89,6 @@ class _Emissions(dict):
         return found
 
 
-@cache
-def _emissions(key: tuple[tuple[str, float], ...]) -> _Emissions:
-    """One set of words per worker process and model."""
-    return _Emissions(dict(key))
-
-
 @dataclass
 class ToxicityModel:
     """Weights of traits, of moves between clean and toxic words, and of a document's figures."""
@@ -105,10 +98,13 @@ class ToxicityModel:
     transition: np.ndarray
     document: np.ndarray
 
-    def words(self, texts: list[list[str]]) -> list[np.ndarray]:
+    def emissions(self) -> _Emissions:
+        """The words met so far, for :meth:`words`. Each task has its own, so that later ones find the memory free."""
+        return _Emissions(dict(self.traits))
+
+    def words(self, texts: list[list[str]], met: _Emissions) -> list[np.ndarray]:
         """The chance of each word to be toxic; 0 throughout a text in which no word has a trait of the model."""
-        look = _emissions(self.traits).__getitem__
-        alone = [np.fromiter(map(look, t), float, len(t)) for t in texts]
+        alone = [np.fromiter(map(met.__getitem__, t), float, len(t)) for t in texts]
         chances = [np.zeros(len(t)) for t in texts]
         telling = [k for k, e in enumerate(alone) if e.any()]
         if telling:
@@ -184,8 +180,8 @@ def train(texts: list[str], toxic: list[int], steps: int = 60) -> ToxicityModel:
         weights, bias, transition = weights + change[: len(strong)], bias + change[-5], transition + change[-4:].reshape(2, 2)
     model = ToxicityModel(tuple(zip(strong, weights.tolist())), float(bias), transition, np.zeros(4))
     if words:
-        model.document = _logistic(np.concatenate([_figures(model.words(words[k : k + 200])) for k in range(0, len(words), 200)]), marked)
-        _emissions.cache_clear()
+        met = model.emissions()
+        model.document = _logistic(np.concatenate([_figures(model.words(words[k : k + 200], met)) for k in range(0, len(words), 200)]), marked)
     return model
 
 
@@ -239,10 +235,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+        met = model.emissions()
         for batch in batches:
             at = 0
             for texts, words in _portions(batch["text"]):
-                chances = model.words(words)
+                chances = model.words(words, met)
                 spans = [_spans(*one) for one in zip(texts, words, chances)]
                 columns = [batch["doc_id"].slice(at, len(texts)), pa.array(model.scores(chances), pa.float64()), pa.array(spans, kind)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "spans"])
@@ -272,8 +269,9 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
     """The rows of ``docs`` whose text scores under ``limit``, with all their columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = model.emissions()
         for batch in batches:
-            scores = [model.scores(model.words(words)) for _, words in _portions(batch.column(at))]
+            scores = [model.scores(model.words(words, met)) for _, words in _portions(batch.column(at))]
             yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
 
     at = docs.columns.index("text")

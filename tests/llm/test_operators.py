@@ -142,7 +142,7 @@ def test_toxic_words_are_learned_and_located():
     plain = [" ".join(f"word{k}" for k in rng.integers(0, 50, 40)) for _ in range(200)]
     marked = [t + " nasty. word1" if k % 4 == 0 else t for k, t in enumerate(plain)]
     model = toxicity.train(marked, [int(k % 4 == 0) for k in range(200)])
-    chances = model.words([t.split() for t in ("word1 nasty word2", "word1 word2", "")])
+    chances = model.words([t.split() for t in ("word1 nasty word2", "word1 word2", "")], model.emissions())
     assert (model.scores(chances) > 0.5).tolist() == [True, False, False]
     assert toxicity._spans("word1 nasty word2", "word1 nasty word2".split(), chances[0]) == [{"start": 6, "stop": 11}]
 
