@@ -52,15 +52,15 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """The place of each token piece of ``docs``, with a checksum in place of its ids."""
-    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"))
-    return packing.pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces"))
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs`` in pieces of at most 2048."""
+    return packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of each document's token pieces in sequences of 2048 tokens."""
-    return packed(_table(spark, data_dir, "documents"))
+    """The place of each document's token pieces in sequences of 2048 tokens, with a checksum in place of their ids."""
+    pieces = token_pieces(_table(spark, data_dir, "documents"))
+    return packing.pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

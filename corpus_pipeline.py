@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxroll.llm import mixing, queries, repeats, simhash, toxicity
+from boxroll.llm import mixing, packing, queries, repeats, simhash, toxicity
 from boxroll.llm.storage import stored
 
 
@@ -33,8 +33,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token pieces and their places in training sequences."""
-    return queries.packed(docs)
+    """The documents' token pieces, with their ids, and their places in training sequences."""
+    return packing.pack(stored(queries.token_pieces(docs), "token-pieces"))
 
 
 STAGES = [

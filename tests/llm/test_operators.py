@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from boxroll.llm import extraction, idfile, mixing, neighbours, packing, repeats, simhash, sketch, toxicity, urls
 from boxroll.llm.suffixes import common_prefixes, suffix_array
 from boxroll.llm.tokens import WordIds
@@ -98,6 +99,15 @@ def test_packing_places_every_token_once(spark, tokenizers, odd_documents):
     assert len(sequences) <= total / 64 * 1.1 + 1
 
 
+def test_pipeline_packs_the_ids_of_every_document(spark, tokenizers, odd_documents):
+    texts = defaultdict(dict)
+    for r in corpus_pipeline.pack_sequences(spark, odd_documents.where("doc_id <> 4"), "").collect():
+        texts[r.doc_id][r.start] = bytes(r.ids)
+    encode = WordIds(f"{tokenizers}/byte_bpe_50k.json").encode
+    want = {r.doc_id: encode(r.text or "") + bytes(4) for r in odd_documents.collect() if r.doc_id != 4}
+    assert {i: b"".join(parts[k] for k in sorted(parts)) for i, parts in texts.items()} == want
+
+
 def test_token_files_round_trip(spark, tokenizers, odd_documents, tmp_path):
     path = f"{tokenizers}/word_bpe_49k.json"
     idfile.write_ids(odd_documents, f"{tmp_path}/ids", path)
