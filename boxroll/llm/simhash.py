@@ -38,17 +38,17 @@ def simhash(text: str | None, words: int = 3, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(counts * 2 > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """``doc_id`` and its text's ``fingerprint``, a signed 64-bit integer; a null text counts as empty."""
+def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keys`` and the text's ``fingerprint``, a signed 64-bit integer; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([simhash(t.as_py(), words, seed) for t in batch["text"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], found], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch[k] for k in keys), found], names=[*keys, "fingerprint"])
 
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, fingerprint bigint")
+    rows = docs.select(*keys, F.col("text").cast("string").alias("text"))
+    kinds = "".join(f"{k} {docs.schema[k].dataType.simpleString()}, " for k in keys)
+    return rows.mapInArrow(run, f"{kinds}fingerprint bigint")
 
 
 def _half(upper: bool) -> Column:
@@ -83,21 +83,29 @@ def near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFram
     included. Documents without words have fingerprint 0 and link like any other.
     Equal fingerprints are searched once, so groups of copies cost no more than one.
     """
-    marked = stored(fingerprints(docs, words, seed), "fingerprints")
+    return _classes(stored(fingerprints(docs, words, seed), "fingerprints")).select("doc_id", "fingerprint", "component_id")
+
+
+def _classes(marked: DataFrame) -> DataFrame:
+    """``marked`` (``doc_id``, ``fingerprint``) with ``component_id`` and ``root``.
+
+    ``root`` is a fingerprint that names the class, also where ids are null or repeated.
+    """
     distinct = stored(marked.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = components(close_fingerprints(distinct.select("f")))
     rooted = distinct.join(roots, F.col("f") == F.col("node"), "left").select("f", "first", F.coalesce("root", "f").alias("root"))
     classes = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = stored(rooted.join(classes, "root").select(F.col("f").alias("fingerprint"), "component_id"), "fingerprint-classes")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = stored(rooted.join(classes, "root").select(F.col("f").alias("fingerprint"), "root", "component_id"), "fingerprint-classes")
+    return marked.join(named, "fingerprint")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without all but one document of each near-duplicate class: that with the smallest ``doc_id``.
+    """``docs`` without all but one row of each near-duplicate class: one with the smallest ``doc_id``.
 
-    All columns are kept. Rows that share a ``doc_id`` are one document and stay or go
-    together; rows without one stay.
+    All columns are kept. Ids may be repeated or null: rows are told apart by a number
+    of their own, and a row without an id stays only where its whole class has none.
     """
-    found = near_duplicates(docs)
-    gone = stored(found.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("_gone")).distinct(), "near-duplicates")
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = _classes(stored(fingerprints(rows, keys=("doc_id", "_row")), "fingerprints"))
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min("_row").alias("_row"))
+    return rows.join(stored(first.select("_row"), "first-of-each"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -57,6 +57,15 @@ def test_near_duplicates_on_odd_rows(spark, odd_documents):
     assert simhash.keep_one_of_each(odd_documents).columns == odd_documents.columns
 
 
+def test_one_of_each_text_outlives_both_kinds_of_deduplication(spark):
+    # Made-up texts of over 200 bytes under repeated and null ids.
+    a, b, c, d = (" ".join(f"{x}{k * k % 97}" for k in range(100)) for x in "abcd")
+    rows = [(1, a), (1, a), (None, a), (2, a), (None, b), (None, b), (3, c), (3, d), (4, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = repeats.strip_repeats(simhash.keep_one_of_each(docs)).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [(a, 1), (b, None), (c, 3), (d, 3)]
+
+
 def test_mix_meets_targets(spark, odd_documents):
     sizes = mixing.document_sizes(odd_documents)
     rows = mixing.with_copies(sizes, mixing.source_rates(sizes)).collect()
