@@ -137,36 +137,10 @@ class Wrapper:
         add = lambda name: [sum(getattr(w, name)[k] for w, k in side) for side in sides]
         return Wrapper([side[0][0].marks[side[0][1]] for side in sides], self.pages + other.pages, add("seen"), same, add("links"))
 
-    def places(self) -> set[int]:
-        """The places for the main text.
-
-        These lie in what a page marks as its article, but for menus, comments and the like
-        inside. On sites that mark none, they are all places outside such parts whose text
-        differs between pages and isn't mostly links.
-        """
-        stack: list[tuple[str, bool, bool]] = []
-        main, other = set(), set()
-        loose = False
-        for k, mark in enumerate(self.marks):
-            name, _, words = mark.partition(" ")
-            if mark == "#":
-                if not loose and not any(apart for _, _, apart in stack):
-                    (main if any(m for _, m, _ in stack) else other).add(k)
-                continue
-            if name.startswith("/"):
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name[1:]), None)
-                if at is not None:
-                    del stack[at:]
-                loose = False
-                continue
-            inside = any(m for _, m, _ in stack)
-            named = bool(_MAIN_WORDS.search(words)) and not re.search(r"(?i)comment", words)
-            apart = name in _APART or (name == "header" and not inside) or (not named and bool(_APART_WORDS.search(words)))
-            loose = name in _LOOSE and apart
-            if name not in _LOOSE and name not in _VOID:
-                stack.append((name, name in _MAIN or named, apart))
-        varied = {k for k in other if 2 * self.links[k] <= self.seen[k] and (self.same[k] is None or self.seen[k] < 3)}
-        return main or varied or other
+    def frame(self) -> set[int]:
+        """The places of text that is mostly links, or the same on all of three or more pages."""
+        texts = (k for k, mark in enumerate(self.marks) if mark.startswith("#"))
+        return {k for k in texts if 2 * self.links[k] > self.seen[k] or (self.same[k] is not None and self.seen[k] >= 3)}
 
     def dump(self) -> str:
         return json.dumps([self.marks, self.pages, self.seen, self.same, self.links])
@@ -210,26 +184,70 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return found.groupBy("host", "salt").applyInPandas(align, kind).groupBy("host").applyInPandas(align, kind).select("host", "wrapper")
 
 
+@lru_cache(1 << 16)
+def _role(mark: str) -> tuple[str, bool, bool, bool]:
+    """A start tag's name, whether it marks an article, and whether it's a menu or the like outside and inside of one."""
+    name, _, words = mark.partition(" ")
+    named = bool(_MAIN_WORDS.search(words)) and not re.search(r"(?i)comment", words)
+    apart = name in _APART or (not named and bool(_APART_WORDS.search(words)))
+    return name, name in _MAIN or named, apart or name == "header", apart
+
+
+def _places(marks: list[str]) -> tuple[set[int], set[int]]:
+    """Where a page's texts lie inside what it marks as its article, and where outside.
+
+    Menus, comments and the like are left out of both.
+    """
+    stack: list[tuple[str, bool, bool]] = []  # name, whether in an article, whether in a menu or the like
+    main, other = set(), set()
+    loose = False
+    for k, mark in enumerate(marks):
+        _, inside, away = stack[-1] if stack else ("", False, False)
+        if mark.startswith("#"):
+            if not loose and not away:
+                (main if inside else other).add(k)
+        elif mark.startswith("/"):
+            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == mark[1:]), None)
+            if at is not None:
+                del stack[at:]
+            loose = False
+        else:
+            name, article, outside, within = _role(mark)
+            apart = within if inside else outside
+            loose = name in _LOOSE and apart
+            if name not in _LOOSE and name not in _VOID:
+                stack.append((name, inside or article, away or apart))
+    return main, other
+
+
 @lru_cache(256)
 def _known(wrapper: str) -> tuple[tuple[str, ...], set[int]]:
     whole = Wrapper(*json.loads(wrapper))
-    return tuple(whole.marks), whole.places()
+    return tuple(whole.marks), whole.frame()
 
 
 @lru_cache(4096)
-def _chosen(wrapper: str, marks: tuple[str, ...]) -> frozenset[int]:
-    """Which of a page's folded marks lie at the wrapper's places for the main text."""
-    whole, places = _known(wrapper)
+def _framed(wrapper: str, marks: tuple[str, ...]) -> frozenset[int]:
+    """Which of a page's folded marks belong to the frame that its site's pages share."""
+    whole, frame = _known(wrapper)
     blocks = SequenceMatcher(None, whole, marks, autojunk=False).get_matching_blocks()
-    return frozenset(b + k for a, b, n in blocks for k in range(n) if a + k in places)
+    return frozenset(b + k for a, b, n in blocks for k in range(n) if a + k in frame)
 
 
 def main_text(html: str, wrapper: str) -> str:
-    """The main text of a page: its blocks in page order, one to a line."""
+    """The main text of a page: its blocks in page order, one to a line.
+
+    These lie in what the page itself marks as its article. A page that marks none has
+    all texts outside menus and the like, without the frame its site's pages share; if
+    nothing else is left, with it.
+    """
     marks, texts = _read(html)
-    folded, went = _fold(marks)
-    chosen = _chosen(wrapper, tuple(folded))
-    return "\n".join(text for at, text, _ in texts if went[at] in chosen)
+    chosen, other = _places(marks)
+    if not chosen:
+        folded, went = _fold(marks)
+        framed = _framed(wrapper, tuple(folded))
+        chosen = {k for k in other if went[k] not in framed} or other
+    return "\n".join(text for at, text, _ in texts if at in chosen)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

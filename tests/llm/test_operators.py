@@ -136,6 +136,15 @@ def test_main_text_leaves_out_the_frame(spark):
     assert found == {**{k: f"T {k} & b\nOne two\nx {k}" for k in range(4)}, 9: ""}
 
 
+def test_main_text_of_pages_unlike_the_rest_of_their_site(spark):
+    # Made-up pages: most mark an article, one of the same site doesn't.
+    rows = [(k, f"<div>Menu</div><article><p>Text {k}</article>") for k in range(4)] + [(4, "<div><p>Plain text</div><div><p>and more</div>"), (5, "<article></article><p>After")]
+    for url in ("http://a.b/c", None):
+        pages = spark.createDataFrame([(k, url, html) for k, html in rows], "page_id long, url string, html string")
+        found = {r.page_id: r.text for r in extraction.extract_text(pages).collect()}
+        assert found == {**{k: f"Text {k}" for k in range(4)}, 4: "Plain text\nand more", 5: "After"}
+
+
 def test_rules_decide_urls(spark):
     pages = spark.createDataFrame([(1, "http://A.example.net/en/1?x=1"), (2, "http://b.net/x"), (3, None), (4, "nothing")], "page_id long, url string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judge(pages, {"net/": "block", "example.net/en/": "allow"}).collect()}
