@@ -38,20 +38,23 @@ def _read(html: str) -> tuple[list[str], list[tuple[int, str, bool]]]:
     """The page's marks, and its texts as (position among the marks, text, whether it is a link).
 
     Marks are the start and end tags of blocks, with their class, id and role, and ``#``
-    for the text between two of them. Inline tags, scripts, styles and comments are left out.
+    for the text between two of them, with a checksum of the elements around it, so that only
+    texts of the same kind are alike. Inline tags, scripts, styles and comments are left out.
     """
     marks: list[str] = []
     texts: list[tuple[int, str, bool]] = []
     held: list[str] = []
     linked = plain = 0
     in_link = False
+    around: list[tuple[str, int]] = []  # open elements: name, checksum of the path to it
+    kind = 0
 
     def close() -> None:
         nonlocal linked, plain
         text = " ".join(unescape("".join(held)).split())
         if text:
             texts.append((len(marks), text, linked > plain))
-            marks.append("#")
+            marks.append(f"#{kind:08x}")
         held.clear()
         linked = plain = 0
 
@@ -74,9 +77,18 @@ def _read(html: str) -> tuple[list[str], list[tuple[int, str, bool]]]:
         if m[2]:
             if name not in _LOOSE and name not in _VOID:
                 marks.append(f"/{name}")
+                at = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] == name), None)
+                if at is not None:
+                    del around[at:]
+                kind = around[-1][1] if around else 0
         else:
             words = " ".join(x.strip("\"'") for x in _NAMED.findall(m[4] or ""))
             marks.append(f"{name} {words}".rstrip())
+            kind = around[-1][1] if around else 0
+            if name not in _VOID:
+                kind = crc32(f"<{marks[-1]}>".encode("utf-8", "replace"), kind)
+                if name not in _LOOSE:
+                    around.append((name, kind))
     close()
     return marks, texts
 
@@ -106,7 +118,7 @@ class Wrapper:
     """The common course of a site's pages: marks, each with how many pages have it.
 
     A mark that fewer than all pages have is optional, a group that repeats stands once,
-    and ``#`` is a place for text. For each place it is known whether all pages have the
+    and ``#`` with a checksum is a place for text. For each place it is known whether all pages have the
     same text there, and on how many it is mostly links.
     """
 

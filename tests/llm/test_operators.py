@@ -145,6 +145,14 @@ def test_main_text_of_pages_unlike_the_rest_of_their_site(spark):
         assert found == {**{k: f"Text {k}" for k in range(4)}, 4: "Plain text\nand more", 5: "After"}
 
 
+def test_texts_of_different_elements_stay_apart(spark):
+    # Made-up pages: a quotation stands where the others have links.
+    rows = [(k, f"<ul><li><a href=x>Link {k}</a></ul><p>Text {k}") for k in range(4)] + [(4, "<blockquote>Quotation</blockquote><p>Text 4")]
+    pages = spark.createDataFrame([(k, "http://a.b/c", html) for k, html in rows], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extraction.extract_text(pages).collect()}
+    assert found == {**{k: f"Text {k}" for k in range(4)}, 4: "Quotation\nText 4"}
+
+
 def test_rules_decide_urls(spark):
     pages = spark.createDataFrame([(1, "http://A.example.net/en/1?x=1"), (2, "http://b.net/x"), (3, None), (4, "nothing")], "page_id long, url string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judge(pages, {"net/": "block", "example.net/en/": "allow"}).collect()}
