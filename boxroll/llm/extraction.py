@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from boxroll.llm.storage import stored
 
-_SALTS = 16
+#: Layouts that one task aligns at a time, about.
+_TOGETHER = 64
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg|select|object|math"
 _TOKEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<({_RAW})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|[^<]+|<")
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -162,38 +163,59 @@ def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"://([^/?#]*)", 1))
 
 
+def _layout(marks: list[str]) -> int:
+    """A signed 64-bit hash of a page's folded marks."""
+    from xxhash import xxh3_64_intdigest
+
+    return xxh3_64_intdigest("\n".join(marks).encode("utf-8", "replace")) - (1 << 63)
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` of every site in ``pages`` (``url``, ``html``).
+    """``host``, ``part``, ``parts`` and ``wrapper`` for the pages (``url``, ``html``) that mark no article.
 
-    Each task first merges pages of the same course, so only a site's few different
-    courses travel. These are aligned in up to ``_SALTS`` groups a site, then all together.
+    Pages of the same layout are merged first, within each task and then over ``_TOGETHER``
+    tasks at a time. A site's different layouts are dealt by their hash into ``parts`` of
+    about ``_TOGETHER``, and each part is aligned to a wrapper of its own, so no task's share
+    grows with the site.
     """
 
-    def courses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[tuple[str, str], Wrapper] = {}
+    def layouts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[tuple[str, int], Wrapper] = {}
         for batch in batches:
             for host, html in zip(batch["host"], batch["html"]):
-                one = Wrapper.of(*_read(html))
-                key = (host, "\n".join(one.marks))
+                marks, texts = _read(html)
+                if _places(marks)[0]:
+                    continue
+                one = Wrapper.of(marks, texts)
+                key = (host, _layout(one.marks))
                 found[key] = found[key].merged(one) if key in found else one
             if len(found) > 20_000:
                 yield rows(found)
                 found = {}
         yield rows(found)
 
-    def rows(found: dict[tuple[str, str], Wrapper]) -> pd.DataFrame:
-        return pd.DataFrame([(h, crc32(c.encode("utf-8", "replace")) % _SALTS, w.dump()) for (h, c), w in found.items()], columns=["host", "salt", "wrapper"])
+    def rows(found: dict[tuple[str, int], Wrapper]) -> pd.DataFrame:
+        return pd.DataFrame([(h, n, w.dump()) for (h, n), w in found.items()], columns=["host", "layout", "wrapper"])
 
     def align(group: pd.DataFrame) -> pd.DataFrame:
         wrappers = sorted((Wrapper(*json.loads(w)) for w in group["wrapper"]), key=lambda w: (-w.pages, w.marks))
         whole = wrappers[0]
         for w in wrappers[1:]:
             whole = whole.merged(w)
-        return pd.DataFrame({"host": group["host"][:1], "salt": group["salt"][:1], "wrapper": [whole.dump()]})
-
-    kind = "host string, salt int, wrapper string"
-    found = pages.select(_host("url").alias("host"), F.coalesce("html", F.lit("")).alias("html")).mapInPandas(courses, kind)
-    return found.groupBy("host", "salt").applyInPandas(align, kind).groupBy("host").applyInPandas(align, kind).select("host", "wrapper")
+        return group[:1].assign(wrapper=whole.dump())
+
+    found = pages.select(_host("url").alias("host"), F.coalesce("html", F.lit("")).alias("html")).mapInPandas(layouts, "host string, layout long, wrapper string")
+    found = stored(found.withColumn("task", F.spark_partition_id().cast("long")), "page-layouts")
+    tasks = (found.agg(F.max("task")).first()[0] or 0) + 1
+    while True:
+        tasks = -(-tasks // _TOGETHER)
+        some = found.withColumn("task", F.floor(F.col("task") / _TOGETHER))
+        found = stored(some.groupBy("host", "layout", "task").applyInPandas(align, "host string, layout long, wrapper string, task long"), "page-layouts")
+        if tasks == 1:
+            break
+    parts = found.groupBy("host").agg(F.ceil(F.count("*") / _TOGETHER).alias("parts"))
+    dealt = found.join(parts, "host").select("host", F.pmod("layout", "parts").alias("part"), "parts", "wrapper")
+    return dealt.groupBy("host", "part").applyInPandas(align, "host string, part long, parts long, wrapper string")
 
 
 @lru_cache(1 << 16)
@@ -246,19 +268,23 @@ def _framed(wrapper: str, marks: tuple[str, ...]) -> frozenset[int]:
     return frozenset(b + k for a, b, n in blocks for k in range(n) if a + k in frame)
 
 
+def article_text(marks: list[str], texts: list[tuple[int, str, bool]]) -> str | None:
+    """The blocks in what a page itself marks as its article, one to a line; null if there are none."""
+    chosen = _places(marks)[0]
+    return "\n".join(text for at, text, _ in texts if at in chosen) if chosen else None
+
+
 def main_text(html: str, wrapper: str) -> str:
-    """The main text of a page: its blocks in page order, one to a line.
+    """The main text of a page that marks no article: its blocks in page order, one to a line.
 
-    These lie in what the page itself marks as its article. A page that marks none has
-    all texts outside menus and the like, without the frame its site's pages share; if
-    nothing else is left, with it.
+    These are all texts outside menus and the like, without the frame its site's pages
+    share; if nothing else is left, with it.
     """
     marks, texts = _read(html)
-    chosen, other = _places(marks)
-    if not chosen:
-        folded, went = _fold(marks)
-        framed = _framed(wrapper, tuple(folded))
-        chosen = {k for k in other if went[k] not in framed} or other
+    other = _places(marks)[1]
+    folded, went = _fold(marks)
+    framed = _framed(wrapper, tuple(folded))
+    chosen = {k for k in other if went[k] not in framed} or other
     return "\n".join(text for at, text, _ in texts if at in chosen)
 
 
@@ -270,12 +296,28 @@ def extract_text(pages: DataFrame) -> DataFrame:
     with a null URL, or one without a host, are taken as one site.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, layouts, left = [], [], []
+            for html in batch["html"].to_pylist():
+                page = _read(html)
+                texts.append(article_text(*page))
+                layouts.append(_layout(_fold(page[0])[0]) if texts[-1] is None else 0)
+                left.append(html if texts[-1] is None else None)
+            found = [pa.array(texts, pa.string()), pa.array(layouts, pa.int64()), pa.array(left, pa.string())]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("page_id", "url", "host")), *found], names=["page_id", "url", "host", "text", "layout", "html"])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h.as_py(), w.as_py()) for h, w in zip(batch["html"], batch["wrapper"])]
+            columns = (batch[c].to_pylist() for c in ("text", "html", "wrapper"))
+            texts = [main_text(html, wrapper) if text is None else text for text, html, wrapper in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     wrappers = stored(infer_wrappers(pages), "site-wrappers")
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host("url").alias("host"))
+    parts = wrappers.select("host", "parts").distinct()
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(wrappers, "host").mapInArrow(run, f"page_id {kind}, url string, text string")
+    rows = pages.select("page_id", "url", _host("url").alias("host"), F.coalesce("html", F.lit("")).alias("html"))
+    rows = rows.mapInArrow(read, f"page_id {kind}, url string, host string, text string, layout long, html string")
+    rows = rows.join(parts, "host", "left").withColumn("part", F.pmod("layout", "parts"))
+    rows = rows.join(wrappers.drop("parts"), ["host", "part"], "left").select("page_id", "url", "text", "html", "wrapper")
+    return rows.mapInArrow(finish, f"page_id {kind}, url string, text string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -153,6 +154,15 @@ def test_texts_of_different_elements_stay_apart(spark):
     assert found == {**{k: f"Text {k}" for k in range(4)}, 4: "Quotation\nText 4"}
 
 
+def test_many_layouts_of_a_site_are_aligned_in_parts(spark):
+    # Made-up pages of one site, each with a layout of its own.
+    rows = [(k, "http://a.b/c", f"<div>Frame</div><div class=k{k}><p>Text {k}</div>") for k in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    sizes = [json.loads(r.wrapper)[1] for r in extraction.infer_wrappers(pages).collect()]
+    assert sum(sizes) == 300 and max(sizes) < 150
+    assert {r.page_id: r.text for r in extraction.extract_text(pages).collect()} == {k: f"Text {k}" for k in range(300)}
+
+
 def test_rules_decide_urls(spark):
     pages = spark.createDataFrame([(1, "http://A.example.net/en/1?x=1"), (2, "http://b.net/x"), (3, None), (4, "nothing")], "page_id long, url string")
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judge(pages, {"net/": "block", "example.net/en/": "allow"}).collect()}
