@@ -11,7 +11,7 @@ from boxroll.llm.storage import stored
 _ROWS_TOGETHER = 2000
 
 
-def with_sketch(df: DataFrame, text: str, name: str, words: int = 5, one_in: int = 8) -> DataFrame:
+def with_sketch(df: DataFrame, text: str, name: str, words: int = 5, one_in: int = 2) -> DataFrame:
     """``df`` with the array ``name``: the shingle hashes of column ``text`` that lie in the lowest ``one_in``-th.
 
     Shingles are runs of ``words`` words between ASCII white space; a shorter text is

@@ -85,6 +85,14 @@ def test_fingerprints_of_neighbours(spark, odd_documents):
     assert {r.same for r in rows.collect()} == {1.0}
 
 
+def test_short_texts_are_found_in_longer_ones(spark):
+    # Made-up texts of ten shingles, each inside a longer one.
+    rows = [(k, " ".join(f"w{k}x{n}" for n in range(20, 34)), " ".join(f"w{k}x{n}" for n in range(200))) for k in range(200)]
+    pairs = spark.createDataFrame(rows, "doc_id long, short string, long string")
+    found = sketch.with_sketch(sketch.with_sketch(pairs, "short", "a"), "long", "b").select(sketch.likeness("a", "b").alias("x"))
+    assert found.where("x = 1").count() >= 198
+
+
 def test_word_ids_equal_whole_texts(tokenizers, odd_documents):
     texts = [r.text or "" for r in odd_documents.collect()]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
