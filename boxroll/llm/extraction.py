@@ -1,4 +1,4 @@
-"""The main text of web pages, by wrappers inferred for each site."""
+"""The main text of web pages: their marked article, or else what wrappers inferred for each site leave."""
 
 from __future__ import annotations
 
