@@ -13,14 +13,20 @@ from boxroll.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _lot() -> Column:
+    """What a document's draws depend on: its id and text, so that documents without an id draw apart."""
+    return F.xxhash64("doc_id", "text").alias("lot")
+
+
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size`` in words of each document; a null text has size 0."""
-    return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    """``doc_id``, ``source``, ``lot`` and ``size`` in words of each document; a null text has size 0."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", _lot(), size.alias("size"))
 
 
 def _draw(seed: Column) -> Column:
     """A number from 0 up to 1 that depends on the document and the seed alone."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) * F.lit(2.0**-53)
+    return F.shiftrightunsigned(F.xxhash64("lot", seed), 11) * F.lit(2.0**-53)
 
 
 def _copies(rate: Column, seed: Column) -> Column:
@@ -58,7 +64,8 @@ def source_rates(
     everywhere = Window.partitionBy(F.lit(0))
     level = (F.sum("source_size").over(everywhere) * share - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     levels = weighted.withColumn("level", level).withColumn("open", F.col("level") <= F.col("cap") / F.col("weight"))
-    final = F.min_by(F.when(F.col("open"), F.col("level")), F.when(F.col("open"), F.col("cap") / F.col("weight"))).over(everywhere)
+    # Every source that reaches its cap lowers the level, so the first open one has the greatest.
+    final = F.max(F.when(F.col("open"), F.col("level"))).over(everywhere)
     target = F.least("cap", F.coalesce(final * F.col("weight"), F.col("cap")))
     rates = stored(
         levels.select("source", "source_size", target.alias("target")).withColumn(
@@ -86,9 +93,10 @@ def with_copies(sizes: DataFrame, rates: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, **options: float | Sequence[float]) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
 
-    All columns are kept, whatever their names. ``options`` are those of :func:`source_rates`.
+    All columns are kept, whatever their names. A repeated row counts each time and is taken
+    as often as its twin. ``options`` are those of :func:`source_rates`.
     """
     rates = source_rates(stored(document_sizes(docs), "document-sizes"), **options)
-    rows = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"))
+    rows = docs.select("source", _lot(), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"))
     repeated = with_copies(rows, rates).where("copies > 0").select("_document", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select("_document.*")

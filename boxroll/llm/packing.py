@@ -17,17 +17,18 @@ from boxroll.llm.tokens import word_ids
 _SALTS = 1024
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0, spell_markers: bool = False) -> DataFrame:
     """The token ids of each document, with ``end_id`` after them, in pieces of at most ``size``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
     ``length`` and ``ids``, little-endian unsigned 32-bit integers. Only longer documents
     are cut; their first piece may be shorter, the others are full. A null text is empty.
+    ``spell_markers`` takes the tokenizer's special markers in a text as plain text.
     """
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(tokenizer).encode
+        encode = word_ids(tokenizer, spell_markers).encode
         names = ["doc_id", "piece", "start", "length", "ids"]
         for batch in batches:
             rows, held = [], 0

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxroll.llm import extraction, idfile, mixing, neighbours, packing, repeats, simhash, sketch, toxicity, urls
+from boxroll.llm import extraction, idfile, merkle, mixing, neighbours, packing, repeats, simhash, sketch, toxicity, urls
 from boxroll.llm.storage import stored
 from boxroll.session import scratch_dir
 
@@ -52,9 +52,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_pieces(docs: DataFrame) -> DataFrame:
+def token_pieces(docs: DataFrame, spell_markers: bool = False) -> DataFrame:
     """The token ids of ``docs`` in pieces of at most 2048."""
-    return packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"))
+    return packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), spell_markers=spell_markers)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +117,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's hash, its proof in a Merkle tree a language, and whether the proof exposes altered documents.
+
+    To try the proofs, one document in seven (by the checksum of its id) is taken to claim
+    one character more than it has.
+    """
+    docs = _table(spark, data_dir, "documents")
+    altered = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 0
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    claimed = {"n_chars": F.col("n_chars") + altered.cast("long")}
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        merkle.row_hash(*[F.col(c) for c in fields]).alias("leaf"),
+        merkle.row_hash(*[claimed.get(c, F.col(c)) for c in fields]).alias("claimed"),
+    )
+    proven = merkle.manifest(leaves, "lang", "doc_id").withColumn("folded", merkle.fold(F.col("claimed"), F.col("proof")))
+    return proven.select(
+        "doc_id",
+        *[merkle.hex_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.hex_text(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )

@@ -37,14 +37,18 @@ class WordIds(dict):
     A word stands for itself after a space. One that follows a line end begins with it,
     and a text's first word with a null character. At most ``most_words`` are kept; later
     ones are tokenized whenever they occur.
+
+    Where a text spells out one of the tokenizer's special markers, such as ``<|endoftext|>``,
+    the tokenizer gives the marker's own id. With ``spell_markers`` it is taken as plain text,
+    so that no document can end a training sequence.
     """
 
-    def __init__(self, path: str, most_words: int = 700_000) -> None:
+    def __init__(self, path: str, most_words: int = 700_000, spell_markers: bool = False) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = spell_markers
         self.model = self.tokenizer.model
         self.letters = _Letters(self._spell)
         self.most_words = most_words
@@ -88,6 +92,6 @@ class WordIds(dict):
 
 
 @cache
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, spell_markers: bool = False) -> WordIds:
     """One tokenizer and its words per worker process."""
-    return WordIds(path)
+    return WordIds(path, spell_markers=spell_markers)

@@ -205,3 +205,43 @@ def test_empty_tables(spark, odd_documents):
     empty = odd_documents.limit(0)
     assert mixing.mix(empty).count() == simhash.near_duplicates(empty).count() == repeats.without_repeats(empty).count() == 0
     assert sketch.with_next_text(empty).count() == 0
+
+
+def _plain_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
+    """Shares ``total`` by weight, one full source at a time."""
+    targets, left = [0.0] * len(sizes), {k for k, n in enumerate(sizes) if n}
+    while left:
+        level = (total - sum(targets)) / sum(weights[k] for k in left)
+        full = {k for k in left if level * weights[k] > most * sizes[k] * (1 + 1e-12)}
+        for k in full or left:
+            targets[k] = most * sizes[k] if full else level * weights[k]
+        left = left - full if full else set()
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [[100] * 6, [10, 500, 20, 1, 300], [0, 7, 7], [5]])
+def test_targets_share_the_excess_by_weight(spark, sizes):
+    rows = [(1, " ".join(["w"] * n), chr(97 + k)) for k, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.source: r.target for r in mixing.source_rates(mixing.document_sizes(docs)).collect()}
+    want = _plain_targets(sizes, [(3, 1, 2)[k % 3] for k in range(len(sizes))], 1.5 * sum(sizes), 2.0)
+    assert [found[chr(97 + k)] for k in range(len(sizes))] == pytest.approx(want)
+
+
+def test_documents_without_an_id_draw_apart(spark):
+    rows = [(None, f"some words {k}", s) for k in range(400) for s in "abc"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = mixing.document_sizes(docs)
+    per = mixing.with_copies(sizes, mixing.source_rates(sizes)).groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    assert all(r.taken == pytest.approx(r.target, rel=0.02) for r in per.collect())
+
+
+def test_special_markers_get_their_own_id_or_are_spelled_out(tokenizers):
+    from tokenizers import Tokenizer
+
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        plain = Tokenizer.from_file(f"{tokenizers}/{name}")
+        text = "An end <|endoftext|> in a text"
+        want = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(WordIds(f"{tokenizers}/{name}").encode(text), "<u4").tolist() == want
+        assert np.frombuffer(WordIds(f"{tokenizers}/{name}", spell_markers=True).encode(text), "<u4").size > len(want)
