@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token pieces, with their ids, and their places in training sequences."""
-    return packing.pack(stored(queries.token_pieces(docs), "token-pieces"))
+    return packing.pack(stored(queries.token_pieces(docs, spell_markers=True), "token-pieces"))
 
 
 STAGES = [
