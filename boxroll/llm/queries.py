@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxroll.llm import extraction, idfile, merkle, mixing, neighbours, packing, repeats, simhash, sketch, topscores, toxicity, urls
+from boxroll.llm import extraction, idfile, merkle, mixing, neighbours, packing, phrases, repeats, simhash, sketch, topscores, toxicity, urls
 from boxroll.llm.storage import stored
 from boxroll.session import scratch_dir
 
@@ -149,3 +149,8 @@ def highest_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the highest inner product with every fiftieth one, among all, in whole numbers."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", topscores.quantized("embedding").alias("vector"))
     return topscores.highest_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
