@@ -13,9 +13,10 @@ from boxroll.jobs.core import load_tiers, next_delivery, readings, summary
 from boxroll.operators.readings import dedupe_references
 from boxroll.operators.summarize import summarize
 from boxroll.plans.cascade import empty_summary, run_pass
-from boxroll.plans.compact import compact, compact_deliveries, replayed_windows
+from boxroll.plans.compact import compact, pass_over, replayed_windows
 from boxroll.schemas import READING_SCHEMA
 from boxroll.session import scratch_dir
+from boxroll.sources.pass_tables import PassTables
 from boxroll.sources.readings_table import ingest_readings, merge_delivery, read_table
 from boxroll.sources.summary_store import append_store, read_store, replace_days, write_store
 
@@ -24,23 +25,20 @@ BACKFILL_DAYS = ["2026-03-02", "2026-03-03"]
 
 def compacted_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full pass written to storage; returns the new summary table."""
-    out = compact(spark, readings(spark, data_dir), summary(spark, data_dir),
-                  scratch_dir(spark, "compact"), load_tiers(spark, data_dir))
-    return out.read_summary(spark)
+    return _compacted(spark, data_dir, "compact").summary_table()
+
+
+def _compacted(spark: SparkSession, data_dir: str, label: str) -> PassTables:
+    tiers = load_tiers(spark, data_dir)
+    return compact(spark, readings(spark, data_dir), summary(spark, data_dir), scratch_dir(spark, label), tiers)
 
 
 def late_delivery_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table after a pass over the first delivery and a second
     pass after the next delivery with its backfill and redeliveries."""
-    out = compact_deliveries(
-        spark,
-        readings(spark, data_dir),
-        next_delivery(spark, data_dir),
-        summary(spark, data_dir),
-        scratch_dir(spark, "deliveries"),
-        load_tiers(spark, data_dir),
-    )
-    return out.read_summary(spark)
+    tables = _compacted(spark, data_dir, "deliveries")
+    pass_over(tables, load_tiers(spark, data_dir), arrived=next_delivery(spark, data_dir))
+    return tables.summary_table()
 
 
 def windows_summarised_twice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,56 +1,27 @@
-"""Passes that leave tables behind: compaction, late deliveries, replays.
-
-A pass never edits its inputs. It writes a new version of each table it
-changes (the summary table, the pending readings) together with its audit
-and purge cutoffs, all computed from the same immutable inputs, so the
-appended summaries and the purge always agree. A pass that dies half way
-leaves only an unfinished folder; running it again into a fresh folder
-gives the same tables.
+"""Passes over stored tables: compaction, late deliveries, replays.
+
+The tables are :class:`~boxroll.sources.pass_tables.PassTables`. A pass reads the
+pending readings and summaries, never the daily history, and adds what it makes. New
+summaries and removals become visible together, and a pass that breaks off leaves
+no trace.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxroll.operators.readings import unseen
-from boxroll.plans.cascade import PassResult, run_pass
+from boxroll.operators.received import add_received, never_received
+from boxroll.operators.readings import dedupe_references
+from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
 from boxroll.schemas import READING_SCHEMA
-from boxroll.sources.summary_store import read_store, write_store
+from boxroll.sources.folders import OwnFolder
+from boxroll.sources.pass_tables import Change, PassTables
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
 
-@dataclass(frozen=True)
-class PassOutputs:
-    """Folders written by one pass."""
-
-    root: str
-
-    @property
-    def summary(self) -> str:
-        return f"{self.root}/summary"
-
-    @property
-    def pending_readings(self) -> str:
-        return f"{self.root}/pending_readings"
-
-    @property
-    def audit(self) -> str:
-        return f"{self.root}/audit"
-
-    @property
-    def cutoffs(self) -> str:
-        return f"{self.root}/cutoffs"
-
-    def read_summary(self, spark: SparkSession) -> DataFrame:
-        return read_store(spark, self.summary, keyed=False)
-
-    def read_pending(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(READING_SCHEMA).parquet(self.pending_readings)
-
-
 def materializer(spark: SparkSession, folder: str, mode: str = "errorifexists"):
     """A ``materialize`` callback for :func:`run_pass` writing under ``folder``."""
 
@@ -62,47 +33,74 @@ def materializer(spark: SparkSession, folder: str, mode: str = "errorifexists"):
     return keep
 
 
-def compact(
-    spark: SparkSession,
-    readings: DataFrame,
-    summary: DataFrame,
-    out_dir: str,
-    tiers: tuple[Tier, ...] = DEFAULT_TIERS,
-) -> PassOutputs:
-    """Run one pass and write its tables under ``out_dir``.
+def start_tables(tables: PassTables, summary: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS) -> None:
+    """The first version of ``tables``: the rows of ``summary`` and no readings."""
+    rolled_up = F.col("type").isin([t.input_type for t in tiers[1:]])
+    rows = summary.select(*KEYED_SUMMARY_COLUMNS)
+    with tables.changing() as change:
+        change.put("open", rows.where(rolled_up))
+        change.put("history", rows.where(~rolled_up))
+
+
+def _fresh(tables: PassTables, change: Change, delivery: DataFrame) -> DataFrame:
+    """The delivery's rows with references never received, which the change adds to the set of those received."""
+    received = tables.received(change.version)
+    rows = delivery.select(*READING_SCHEMA.fieldNames())
+    change.put("received", add_received(received, rows))
+    return never_received(rows, received)
+
+
+def add_readings(tables: PassTables, delivery: DataFrame) -> None:
+    """Add a delivery to the pending readings. References received before are skipped, also if since purged."""
+    with tables.changing() as change:
+        change.put("readings", dedupe_references(_fresh(tables, change, delivery)), add=True)
+
 
-    Writes the summary table (partitioned by type and window date), the
-    pending readings, the window audit and the purge cutoffs.
+def pass_over(
+    tables: PassTables,
+    tiers: tuple[Tier, ...] = DEFAULT_TIERS,
+    arrived: DataFrame | None = None,
+    batch: int | None = None,
+    audit: bool = True,
+    on_written: Callable[[], None] | None = None,
+) -> None:
+    """One full pass over the stored readings and summaries, and the new readings ``arrived``.
+
+    ``batch`` numbers a stream's batches. The audit of this pass replaces the one before.
+    ``on_written`` is called when all rows are written and none is visible yet.
     """
-    outputs = PassOutputs(out_dir)
-    result: PassResult = run_pass(
-        readings, summary, tiers, materialize=materializer(spark, f"{out_dir}/_windows")
-    )
-    write_store(result.summary_table, outputs.summary)
-    result.pending_readings.write.mode("errorifexists").parquet(outputs.pending_readings)
-    result.audit.write.mode("errorifexists").partitionBy("type").parquet(outputs.audit)
-    result.cutoffs.write.mode("errorifexists").parquet(outputs.cutoffs)
-    return outputs
+    spark = tables.spark
+    with tables.changing() as change, OwnFolder(spark, "pass-windows") as work:
+        start = change.version
+        readings = tables.readings(start)
+        if arrived is not None:
+            readings = readings.unionByName(_fresh(tables, change, arrived))
+        done = run_pass(readings, tables.open_summaries(start), tiers, materialize=materializer(spark, work.path))
+        change.put("readings", done.pending_readings)
+        change.put("open", done.pending_summaries)
+        top = done.tiers[-1]
+        if top.tier.type_code not in [t.input_type for t in tiers[1:]] and not top.new_rows.isEmpty():
+            change.put("history", top.new_rows.withColumn("reference", F.lit(None).cast("long")), add=True)
+        if audit:
+            change.put("audit", done.audit)
+        if batch is not None:
+            change.set_batch(batch)
+        if on_written is not None:
+            on_written()
 
 
-def compact_deliveries(
+def compact(
     spark: SparkSession,
-    first: DataFrame,
-    second: DataFrame,
+    readings: DataFrame,
     summary: DataFrame,
-    out_dir: str,
+    root: str,
     tiers: tuple[Tier, ...] = DEFAULT_TIERS,
-) -> PassOutputs:
-    """Two passes: one over ``first``, then one over what it left pending
-    plus the new rows of a later delivery ``second``.
-
-    Late rows for windows the first pass closed reopen them: enough late
-    rows give the window a second summary judged on the late rows alone,
-    fewer are purged unsummarised.
-    """
-    one = compact(spark, first, summary, f"{out_dir}/pass=1", tiers)
-    carried = one.read_pending(spark).unionByName(unseen(second, first))
-    return compact(spark, carried, one.read_summary(spark), f"{out_dir}/pass=2", tiers)
+) -> PassTables:
+    """New tables in the folder ``root`` that start from ``summary``, after one pass over ``readings``."""
+    tables = PassTables(spark, root)
+    start_tables(tables, summary, tiers)
+    pass_over(tables, tiers, arrived=readings)
+    return tables
 
 
 def replayed_windows(summary_table: DataFrame) -> DataFrame:

@@ -26,11 +26,11 @@ def _with_date(df: DataFrame) -> DataFrame:
 def write_store(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write summary rows partitioned by type and window date.
 
-    Rows are sorted by the partition columns within each task (no shuffle),
-    so a task keeps one file open at a time; a busy day is spread over as
-    many tasks as its rows came from instead of landing in one.
+    A day's rows are brought together, so that it gets few files however many
+    tasks made them; adaptive execution splits a busy day over several tasks
+    and joins quiet ones. A task keeps one file open at a time.
     """
-    staged = _with_date(rows)
+    staged = _with_date(rows).hint("rebalance", *[F.col(c) for c in PARTITIONS])
     staged.sortWithinPartitions(*PARTITIONS).write.mode(mode).partitionBy(*PARTITIONS).parquet(path)
 
 

@@ -4,52 +4,40 @@ A window closes on its own series' latest reading, not on a global
 event-time watermark: a watermark would close a silent sensor's open window
 and drop a lagging sensor's rows. So each micro-batch runs the batch pass
 inside ``foreachBatch`` over the readings still pending plus the batch's new
-rows, and keeps its state as versioned tables:
-
-* ``pending/batch=K``: readings not yet in a closed window after batch K,
-* ``open/batch=K``: five-minute and hourly rows waiting for roll-up,
-* ``history/batch=K``: top-tier (daily) rows made by batch K, append-only,
-* ``received/batch=K``: references first received in batch K,
-* ``audit/batch=K``: the window audit of batch K,
-* ``done/batch=K``: written last, when all tables of batch K are complete.
-
-Batch K reads version K-1 and overwrites version K. Structured Streaming
-re-runs a batch that was not recorded as done with the same input files, so
-a re-run rewrites identical versions: no summary is repeated and no pending
-reading is lost or counted twice. The state per series stays small (at most
-a window's worth of readings, an hour of five-minute rows and a day of
-hourly rows), except for the received references, which are needed to skip
-redeliveries exactly; each batch reads only those at or above its own
-smallest reference. Versions older than the previous batch are no longer
-read and can be pruned by the owner of the state folder.
+rows, on :class:`~boxroll.sources.pass_tables.PassTables`.
+
+A batch becomes visible as a whole, together with its number. Structured
+Streaming re-runs a batch that it did not record as done; one that is already
+in the tables is then skipped, and one that broke off starts anew. So no summary
+is repeated and no reading is lost or counted twice. What a batch consumed is removed
+once it is complete. State stays small: per series at most a window's worth
+of readings, an hour of five-minute rows and a day of hourly rows, and a few
+rows that say which references were received, which resent readings are checked
+against, also those purged long ago.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
-from boxroll.operators.readings import unseen
-from boxroll.plans.compact import materializer
-from boxroll.schemas import READING_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from boxroll.sources.tables import read_if_written
+from boxroll.plans.compact import pass_over, start_tables
+from boxroll.schemas import READING_SCHEMA
+from boxroll.sources.pass_tables import PassTables
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
 
 class StreamCompactor:
     """Runs one downsampling pass per micro-batch of a readings stream.
 
-    state_dir: shared folder for the versioned state and the stream's
-        checkpoint.
-    initial_summary: the summary table the stream starts from.
-    on_batch_written: called with the batch id after a batch wrote all its
-        tables and before Structured Streaming records it as done.
+    state_dir: shared folder for the tables and the stream's checkpoint.
+    initial_summary: the summary table the stream starts from, unless
+        ``state_dir`` already holds tables.
+    on_batch_written: called with the batch id after a batch is complete
+        and before Structured Streaming records it as done.
+    audit: whether to keep the window audit of the latest batch.
     """
 
     def __init__(
@@ -59,75 +47,21 @@ class StreamCompactor:
         initial_summary: DataFrame,
         tiers: tuple[Tier, ...] = DEFAULT_TIERS,
         on_batch_written: Callable[[int], None] | None = None,
+        audit: bool = True,
     ):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
         self.tiers = tiers
         self.on_batch_written = on_batch_written
-        self._consumed = [t.input_type for t in tiers[1:]]
-        self._initial = self._initial_folder() or self._write_initial(initial_summary)
-
-    # -- state -------------------------------------------------------------
-
-    def _read(self, table: str, schema: str | StructType) -> DataFrame | None:
-        return read_if_written(self.spark, f"{self.state_dir}/{table}", schema)
-
-    def _initial_folder(self) -> str | None:
-        """The folder with the stored summaries the stream started from, if it was written completely."""
-        named = self._read("initial", "folder string")
-        first = named.orderBy("folder").first() if named is not None else None
-        return first and f"{self.state_dir}/{first[0]}"
-
-    def _write_initial(self, summary: DataFrame) -> str:
-        """Writes them to a new folder, and only then its name: a crash in between leaves no half-read start."""
-        folder = f"initial-{uuid.uuid4().hex}"
-        summary.select(*KEYED_SUMMARY_COLUMNS).write.parquet(f"{self.state_dir}/{folder}")
-        self.spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{self.state_dir}/initial")
-        return f"{self.state_dir}/{folder}"
-
-    def _version(self, table: str, batch_id: int) -> str:
-        return f"{self.state_dir}/{table}/batch={batch_id}"
-
-    def _initial_rows(self) -> DataFrame:
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._initial)
-
-    def _open_rows(self, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return self._initial_rows().where(F.col("type").isin(self._consumed))
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self._version("open", batch_id))
-
-    def _pending(self, batch_id: int) -> DataFrame:
-        if batch_id < 0:
-            return self.spark.createDataFrame([], READING_SCHEMA)
-        return self.spark.read.schema(READING_SCHEMA).parquet(self._version("pending", batch_id))
-
-    def _received_before(self, batch_id: int) -> DataFrame:
-        received = self._read("received", "reference bigint, batch int")
-        if received is None:
-            return self.spark.createDataFrame([], "reference bigint")
-        return received.where(F.col("batch") < F.lit(batch_id)).select("reference")
-
-    # -- one micro-batch ---------------------------------------------------
+        self.audit = audit
+        self.tables = PassTables(spark, state_dir)
+        if self.tables.version() is None:
+            start_tables(self.tables, initial_summary, tiers)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Run one pass over the pending readings and the batch's new rows."""
-        fresh = unseen(batch.select(*READING_SCHEMA.fieldNames()), self._received_before(batch_id))
-        fresh.select("reference").write.mode("overwrite").parquet(self._version("received", batch_id))
-        readings = self._pending(batch_id - 1).unionByName(fresh)
-        keep = materializer(self.spark, self._version("_windows", batch_id), mode="overwrite")
-        result = run_pass(readings, self._open_rows(batch_id - 1), self.tiers, materialize=keep)
-
-        result.pending_readings.write.mode("overwrite").parquet(self._version("pending", batch_id))
-        result.pending_summaries.write.mode("overwrite").parquet(self._version("open", batch_id))
-        top = result.tiers[-1]
-        if top.tier.type_code not in self._consumed:
-            top.new_rows.write.mode("overwrite").parquet(self._version("history", batch_id))
-        result.audit.write.mode("overwrite").parquet(self._version("audit", batch_id))
-        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self._version("done", batch_id))
-        if self.on_batch_written is not None:
-            self.on_batch_written(batch_id)
-
-    # -- running -----------------------------------------------------------
+        if self.last_batch() < batch_id:
+            pass_over(self.tables, self.tiers, arrived=batch, batch=batch_id, audit=self.audit)
+            if self.on_batch_written is not None:
+                self.on_batch_written(batch_id)
 
     def start(self, source: DataFrame, processing_time: str | None = None) -> StreamingQuery:
         """Start compacting ``source``.
@@ -138,7 +72,7 @@ class StreamCompactor:
         interval whenever new files have arrived.
         """
         writer = source.writeStream.foreachBatch(self.process).option(
-            "checkpointLocation", f"{self.state_dir}/checkpoint"
+            "checkpointLocation", f"{self.tables.root}/checkpoint"
         )
         if processing_time is None:
             writer = writer.trigger(availableNow=True)
@@ -147,23 +81,12 @@ class StreamCompactor:
         return writer.start()
 
     def last_batch(self) -> int:
-        """Id of the latest batch that wrote all its tables, or -1."""
-        done = self._read("done", "id bigint, batch int")
-        last = None if done is None else done.agg(F.max("batch")).first()[0]
-        return -1 if last is None else last
-
-    def summary_table(self, batch_id: int | None = None) -> DataFrame:
-        """The summary table as of ``batch_id`` (default: the latest)."""
-        batch_id = self.last_batch() if batch_id is None else batch_id
-        kept = self._initial_rows().where(~F.col("type").isin(self._consumed)).select(*SUMMARY_COLUMNS)
-        parts = [kept, self._open_rows(batch_id).select(*SUMMARY_COLUMNS)]
-        history = self._read("history", StructType([*SUMMARY_SCHEMA.fields, StructField("batch", IntegerType())]))
-        if history is not None:
-            parts.append(history.where(F.col("batch") <= F.lit(batch_id)).select(*SUMMARY_COLUMNS))
-        out = parts[0]
-        for more in parts[1:]:
-            out = out.unionByName(more)
-        return out
+        """Id of the latest complete batch, or -1."""
+        return self.tables.version().batch
+
+    def summary_table(self) -> DataFrame:
+        """The summary table as of the latest complete batch."""
+        return self.tables.summary_table()
 
 
 def reading_stream(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ import builders as B
 
 def test_first_pass_without_a_closed_window_leaves_an_empty_table(spark):
     out = compact(spark, B.series(spark, range(0, 100, 5)), empty_summary(spark), scratch_dir(spark, "t-first"))
-    assert out.read_summary(spark).count() == 0
-    assert out.read_pending(spark).count() == 20
+    assert out.summary_table().count() == 0
+    assert out.readings().count() == 20
 
 
 def test_backfill_without_an_accepted_window_empties_the_day(spark):
@@ -46,7 +46,7 @@ def test_last_batch_counts_though_it_leaves_nothing_open(spark):
 
 def test_half_written_start_is_written_again(spark):
     state = scratch_dir(spark, "t-stream")
-    spark.createDataFrame([], "reference bigint").write.parquet(f"{state}/initial-half")
+    spark.createDataFrame([], "reference bigint").write.parquet(f"{state}/part=open-half")
     stream = StreamCompactor(spark, state, B.summary_rows(spark, range(3), 1, 300))
     assert stream.summary_table().count() == 3
     again = StreamCompactor(spark, state, empty_summary(spark))

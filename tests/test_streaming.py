@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from boxroll.plans.cascade import empty_summary
-from boxroll.plans.compact import compact_deliveries
+from boxroll.plans.compact import compact, pass_over
 from boxroll.session import scratch_dir
 from boxroll.streaming.compact_stream import StreamCompactor, reading_stream
 
@@ -28,6 +28,13 @@ def deliveries(spark):
     return B.readings(spark, first), B.readings(spark, second + late + redelivered)
 
 
+def two_passes(spark, first, second):
+    """The summary table after a pass for each delivery."""
+    tables = compact(spark, first, empty_summary(spark), scratch_dir(spark, "t-batch"))
+    pass_over(tables, arrived=second)
+    return normalise(tables.summary_table().collect())
+
+
 def run_stream(spark, work, first, second, stop=None):
     landing = f"{work}/landing"
     first.write.parquet(landing)
@@ -46,8 +53,7 @@ def run_stream(spark, work, first, second, stop=None):
 
 def test_stream_equals_two_batch_passes(spark):
     first, second = deliveries(spark)
-    batch = compact_deliveries(spark, first, second, empty_summary(spark), scratch_dir(spark, "t-batch"))
-    expected = normalise(batch.read_summary(spark).collect())
+    expected = two_passes(spark, first, second)
     stream = run_stream(spark, scratch_dir(spark, "t-stream"), first, second)
     assert normalise(stream.summary_table().collect()) == expected
     # the late burst of 55 rows summarises the first window a second time
@@ -82,5 +88,4 @@ def test_processing_time_trigger_keeps_running_until_stopped(spark):
         query.processAllAvailable()
     finally:
         query.stop()
-    batch = compact_deliveries(spark, first, second, empty_summary(spark), scratch_dir(spark, "t-batch2"))
-    assert normalise(compactor.summary_table().collect()) == normalise(batch.read_summary(spark).collect())
+    assert normalise(compactor.summary_table().collect()) == two_passes(spark, first, second)
