@@ -13,12 +13,13 @@ def dedupe_references(df: DataFrame) -> DataFrame:
     in every column, so removing whole-row duplicates keeps exactly one row
     per reference. Grouping on all columns runs as a hash aggregate (a
     grouping on the reference alone would need first() over strings, which
-    falls back to sorting). The shuffle deals rows by sensor, five minutes
+    falls back to sorting). The shuffle deals rows by sensor, day, five minutes
     of the day and a quarter of the references: a busy sensor is spread over
-    many tasks, and a window's rows meet in four of them at most, so what
-    follows can reduce them to a few before it shuffles again.
+    many tasks however long its history, and a window's rows meet in four of
+    them at most, so what follows can reduce them to a few before it shuffles again.
     """
     keys = {
+        "_day": F.col("datetime").cast("date"),
         "_slot": F.hour("datetime") * 12 + F.floor(F.minute("datetime") / 5),
         "_quarter": F.pmod("reference", F.lit(4)),
     }
