@@ -7,19 +7,17 @@ its table ``reading_archive.parquet`` (readings with a ``delivery`` number).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxroll.jobs.core import load_tiers, next_delivery, readings, summary
 from boxroll.operators.boxplot import boxplot_outliers, unusual_stretches
 from boxroll.operators.readings import dedupe_references
 from boxroll.operators.sensor_ids import replaced_ids, with_replaced_ids
 from boxroll.operators.summarize import reading_windows, summarize
-from boxroll.plans.cascade import cascade, empty_summary
+from boxroll.plans.cascade import empty_summary
 from boxroll.plans.compact import materializer
-from boxroll.plans.correct import correct_summaries
+from boxroll.plans.correct import WindowArchive, correct_summaries
 from boxroll.plans.replay import replay_deliveries
 from boxroll.session import scratch_dir
-from boxroll.sources.readings_table import merge_delivery
 from boxroll.sources.summary_store import read_store, write_store
 
 
@@ -56,11 +54,11 @@ def replayed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrected_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A store of all readings' summaries, corrected after the next delivery."""
+    """A store of the first delivery's summaries, corrected after the next one."""
     tiers = load_tiers(spark, data_dir)
     path = scratch_dir(spark, "corrected")
-    merge_delivery(spark, readings(spark, data_dir), f"{path}/readings")
-    first = cascade(readings(spark, data_dir), empty_summary(spark), tiers)
-    write_store(first.withColumn("reference", F.lit(None).cast("long")), f"{path}/summary")
-    correct_summaries(spark, next_delivery(spark, data_dir), f"{path}/readings", f"{path}/summary", tiers)
+    archive = WindowArchive(spark, f"{path}/archive")
+    write_store(empty_summary(spark), f"{path}/summary")
+    for delivery in (readings(spark, data_dir), next_delivery(spark, data_dir)):
+        correct_summaries(spark, delivery, archive, f"{path}/summary", tiers)
     return read_store(spark, f"{path}/summary", keyed=False)

@@ -18,7 +18,9 @@ from boxroll.operators.readings import dedupe_references
 from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
 from boxroll.schemas import READING_SCHEMA
 from boxroll.sources.folders import OwnFolder
-from boxroll.sources.pass_tables import Change, PassTables
+from boxroll.sources.pass_tables import PassTables
+from boxroll.sources.summary_store import write_store
+from boxroll.sources.versions import Change
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
 
@@ -38,13 +40,13 @@ def start_tables(tables: PassTables, summary: DataFrame, tiers: tuple[Tier, ...]
     rolled_up = F.col("type").isin([t.input_type for t in tiers[1:]])
     rows = summary.select(*KEYED_SUMMARY_COLUMNS)
     with tables.changing() as change:
-        change.put("open", rows.where(rolled_up))
-        change.put("history", rows.where(~rolled_up))
+        change.put("open", rows.where(rolled_up), write=write_store)
+        change.put("history", rows.where(~rolled_up), write=write_store)
 
 
 def _fresh(tables: PassTables, change: Change, delivery: DataFrame) -> DataFrame:
     """The delivery's rows with references never received, which the change adds to the set of those received."""
-    received = tables.received(change.version)
+    received = tables.received(change.before)
     rows = delivery.select(*READING_SCHEMA.fieldNames())
     change.put("received", add_received(received, rows))
     return never_received(rows, received)
@@ -71,20 +73,19 @@ def pass_over(
     """
     spark = tables.spark
     with tables.changing() as change, OwnFolder(spark, "pass-windows") as work:
-        start = change.version
-        readings = tables.readings(start)
+        readings = tables.readings(change.before)
         if arrived is not None:
             readings = readings.unionByName(_fresh(tables, change, arrived))
-        done = run_pass(readings, tables.open_summaries(start), tiers, materialize=materializer(spark, work.path))
+        done = run_pass(readings, tables.open_summaries(change.before), tiers, materialize=materializer(spark, work.path))
         change.put("readings", done.pending_readings)
-        change.put("open", done.pending_summaries)
+        change.put("open", done.pending_summaries, write=write_store)
         top = done.tiers[-1]
         if top.tier.type_code not in [t.input_type for t in tiers[1:]] and not top.new_rows.isEmpty():
-            change.put("history", top.new_rows.withColumn("reference", F.lit(None).cast("long")), add=True)
+            change.put("history", top.new_rows.withColumn("reference", F.lit(None).cast("long")), add=True, write=write_store)
         if audit:
             change.put("audit", done.audit)
         if batch is not None:
-            change.set_batch(batch)
+            change.batch = batch
         if on_written is not None:
             on_written()
 

@@ -1,151 +1,38 @@
-"""A readings table and a summary table that change together, all or nothing.
-
-Parquet folders have no transactions, so no file is ever changed. What a pass
-writes goes to new folders, and a *version*, one small file, names all folders
-that make up both tables. Readers follow the latest version: they see a pass as a
-whole once that file exists, and nothing of one that broke off before. Daily history
-is only added to; its files stay as they are from version to version.
-
-One writer at a time is assumed. Folders that a newer version no longer names are
-removed by the object that made them. After a session died, what it left unfinished
-stays until the owner of the folder deletes it; :meth:`PassTables.unused` lists it.
-"""
+"""The readings and the summary table that passes work on."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from boxroll.operators.received import RECEIVED
 from boxroll.schemas import AUDIT_SCHEMA, READING_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from boxroll.sources.folders import OwnFolder
-from boxroll.sources.summary_store import STORED_SCHEMA, write_store
-from boxroll.sources.tables import read_if_written
-
-_VERSION = "number bigint, batch bigint, readings array<string>, open array<string>, history array<string>, received array<string>, audit array<string>"
-
-
-@dataclass(frozen=True)
-class Version:
-    """The folders of one state of the tables.
-
-    ``readings`` are pending; ``open`` are summaries that a later pass rolls up and
-    ``history`` those it doesn't. ``received`` is the set of all references ever added,
-    ``audit`` the window audit of the latest pass, and ``batch`` the last stream batch included.
-    """
-
-    number: int = 0
-    batch: int = -1
-    readings: tuple[str, ...] = ()
-    open: tuple[str, ...] = ()
-    history: tuple[str, ...] = ()
-    received: tuple[str, ...] = ()
-    audit: tuple[str, ...] = ()
-
-    def folders(self) -> set[str]:
-        return {*self.readings, *self.open, *self.history, *self.received, *self.audit}
-
+from boxroll.sources.summary_store import STORED_SCHEMA
+from boxroll.sources.versions import Version, VersionedTables
 
-class Change:
-    """The next version while it is being written."""
 
-    def __init__(self, tables: PassTables, version: Version) -> None:
-        self._tables, self.version = tables, version
+class PassTables(VersionedTables):
+    """Pending readings and summaries, which a pass changes all or nothing.
 
-    def put(self, table: str, rows: DataFrame, add: bool = False) -> None:
-        """``rows`` become the part ``table`` of the next version, or are added to it."""
-        folder = self._tables.new_folder(f"part={table}")
-        if table in ("open", "history"):
-            write_store(rows, folder.path)
-        else:
-            rows.write.parquet(folder.path)
-        before = getattr(self.version, table) if add else ()
-        self.version = replace(self.version, **{table: (*before, folder.name)})
-
-    def set_batch(self, batch: int) -> None:
-        self.version = replace(self.version, batch=batch)
-
-
-class PassTables:
-    """The tables in the folder ``root``, which may be new.
-
-    ``keep`` earlier versions stay readable after a change, for readers that began before it.
+    ``open`` holds the summaries that a later pass rolls up and ``history`` those it
+    doesn't. History is only added to; its files stay as they are from version to version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep: int = 0) -> None:
-        self.spark, self.root, self._keep = spark, root.rstrip("/"), keep
-        self._made: dict[str, OwnFolder] = {}
-        self._outdated: list[list[str]] = []
-        self._marker: OwnFolder | None = None
-
-    def version(self) -> Version | None:
-        """The latest complete version, or None if there is none yet."""
-        rows = read_if_written(self.spark, f"{self.root}/version-*", _VERSION)
-        last = None if rows is None else rows.orderBy(F.desc("number")).first()
-        return last and Version(**{k: tuple(v) if isinstance(v, list) else v for k, v in last.asDict().items()})
-
-    def new_folder(self, label: str) -> OwnFolder:
-        folder = OwnFolder(self.spark, label, self.root)
-        self._made[folder.name] = folder
-        return folder
-
-    @contextmanager
-    def changing(self) -> Iterator[Change]:
-        """Writes the next version at the end of the ``with`` block. If that breaks off, what it wrote is removed."""
-        before, known = self.version() or Version(), set(self._made)
-        change = Change(self, replace(before, number=before.number + 1))
-        try:
-            yield change
-            marker = self.new_folder("version")
-            self.spark.createDataFrame([asdict(change.version)], _VERSION).coalesce(1).write.parquet(marker.path)
-        except BaseException:
-            self._remove(set(self._made) - known)
-            raise
-        self._outdated.append([*(before.folders() - change.version.folders()), *([self._marker.name] if self._marker else [])])
-        self._marker = marker
-        while len(self._outdated) > self._keep:
-            self._remove(self._outdated.pop(0))
-
-    def _remove(self, names: set[str] | list[str]) -> None:
-        for name in names:
-            if name in self._made:
-                self._made.pop(name).remove()
-
-    def unused(self) -> list[str]:
-        """Folders under ``root`` with table data that the latest version doesn't name."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/part=*")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        names = {f.getPath().getName() for f in found or []}
-        return sorted(f"{self.root}/{n}" for n in names - (self.version() or Version()).folders())
-
-    def _read(self, folders: tuple[str, ...], schema) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        # All folders are partitions of one table, so that several read as one.
-        found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*[f"{self.root}/{f}" for f in folders])
-        return found.drop("part")
-
     def readings(self, version: Version | None = None) -> DataFrame:
         """Readings that no pass has used up."""
-        return self._read((version or self.version() or Version()).readings, READING_SCHEMA)
+        return self.read("readings", READING_SCHEMA, version)
 
     def open_summaries(self, version: Version | None = None) -> DataFrame:
         """Summary rows that a later pass rolls up, with their row keys."""
-        return self._read((version or self.version() or Version()).open, STORED_SCHEMA).select(*SUMMARY_SCHEMA.fieldNames())
+        return self.read("open", STORED_SCHEMA, version).select(*SUMMARY_SCHEMA.fieldNames())
 
     def received(self, version: Version | None = None) -> DataFrame:
         """All references ever added to the readings (see :mod:`boxroll.operators.received`)."""
-        return self._read((version or self.version() or Version()).received, RECEIVED)
+        return self.read("received", RECEIVED, version)
 
     def audit(self) -> DataFrame:
         """The window audit of the latest pass."""
-        return self._read((self.version() or Version()).audit, AUDIT_SCHEMA)
+        return self.read("audit", AUDIT_SCHEMA)
 
     def summary_table(self) -> DataFrame:
         """The whole summary table, without row keys."""
-        now = self.version() or Version()
-        return self._read((*now.history, *now.open), STORED_SCHEMA).select(*SUMMARY_COLUMNS)
+        return self.read(["history", "open"], STORED_SCHEMA).select(*SUMMARY_COLUMNS)

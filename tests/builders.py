@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from boxroll.schemas import READING_SCHEMA, STAT_COLUMNS, SUMMARY_SCHEMA
 
-__all__ = ["READING_SCHEMA", "MIDNIGHT", "at", "readings", "series", "summary_rows", "stats"]
+__all__ = ["READING_SCHEMA", "MIDNIGHT", "at", "readings", "series", "spoil", "summary_rows", "stats"]
 
 MIDNIGHT = datetime(2026, 3, 2)
 
@@ -42,3 +45,12 @@ def summary_rows(spark, slots, type_code, step_seconds, sid="s", first_ref=0):
 
 def stats(row):
     return tuple(row[c] for c in STAT_COLUMNS)
+
+
+def spoil(table, all_but: str) -> int:
+    """Make all files of ``table`` unreadable whose path doesn't match ``all_but``; returns how many."""
+    files = [Path(unquote(urlparse(f).path)) for f in table.inputFiles()]
+    others = [f for f in files if not re.search(all_but, str(f))]
+    for file in others:
+        file.write_bytes(b"not a table")  # made up: shows whether anything reads the file
+    return len(others)

@@ -53,10 +53,9 @@ def test_merging_a_delivery_twice_changes_nothing(spark):
 def test_store_reads_one_partition(spark, data_root):
     path = f"{scratch_dir(spark, 't-store')}/summary"
     write_store(core.summary(spark, f"{data_root}/sf0.01"), path)
+    assert B.spoil(read_store(spark, path), all_but="type=2/date=2026-03-02") > 1
     day = read_store(spark, path, type_code=2, day="2026-03-02")
-    plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
-    assert "type#" in plan and "date#" in plan
+    assert day.count() > 0
     assert day.where((F.col("type") != 2) | (F.col("datetime").cast("date") != F.lit("2026-03-02").cast("date"))).count() == 0
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 
 from boxroll.jobs import core, reference_sql, upkeep
 from boxroll.plans.cascade import cascade, empty_summary
-from boxroll.plans.correct import correct_summaries
+from boxroll.plans.correct import WindowArchive, all_summaries, correct_summaries
 from boxroll.session import checkpoint_root, scratch_dir
-from boxroll.sources.readings_table import merge_delivery
 from boxroll.sources.summary_store import read_store, write_store
-from builders import readings, series, summary_rows
+from builders import readings, series, spoil, summary_rows
 from compare import diff, normalise, spark_rows
 
 STATED = {
@@ -69,19 +69,31 @@ def test_corrections_equal_summaries_of_all_readings(spark, data_root, folder):
 
 def test_correcting_twice_rewrites_nothing(spark):
     path = scratch_dir(spark, "twice")
-    table, store = f"{path}/readings", f"{path}/summary"
+    archive, store = WindowArchive(spark, f"{path}/archive"), f"{path}/summary"
+    write_store(empty_summary(spark), store)
     first = series(spark, [5 * i for i in range(50)] + [5 * i for i in range(60, 130)])
     late = series(spark, [5 * i for i in range(50, 60)], first_ref=1000)
-    merge_delivery(spark, first, table)
-    write_store(cascade(first, empty_summary(spark)).withColumn("reference", F.lit(None).cast("long")), store)
+    correct_summaries(spark, first, archive, store)
     assert read_store(spark, store).count() == 1
-    correct_summaries(spark, late, table, store)
+    correct_summaries(spark, late, archive, store)
     once = sorted(read_store(spark, store, keyed=False).collect())
     assert len(once) == 2
     files = read_store(spark, store).inputFiles()
-    correct_summaries(spark, late, table, store)
+    correct_summaries(spark, late.union(first), archive, store)
     assert sorted(read_store(spark, store, keyed=False).collect()) == once
     assert sorted(read_store(spark, store).inputFiles()) == sorted(files)
+    assert sorted(all_summaries(archive).collect()) == once
+
+
+def test_corrections_read_only_the_days_they_touch(spark):
+    path = scratch_dir(spark, "days")
+    archive, store = WindowArchive(spark, f"{path}/archive"), f"{path}/summary"
+    write_store(empty_summary(spark), store)
+    correct_summaries(spark, series(spark, range(0, 4 * 86400, 60)), archive, store)
+    assert spoil(archive.counts(), all_but="date=2026-03-0[45]") == 2
+    late = series(spark, range(2 * 86400 + 1, 2 * 86400 + 290, 5), first_ref=10**6)
+    correct_summaries(spark, late, archive, store)
+    assert [r.datetime for r in read_store(spark, store).collect()] == [datetime(2026, 3, 4)]
 
 
 def test_most_used_spelling_of_an_id_stays(spark):
