@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxroll.llm.portions import by_bytes
 from boxroll.llm.storage import stored
 from boxroll.llm.tokens import word_ids
 
@@ -50,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return rows.mapInArrow(by_bytes(run), "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:

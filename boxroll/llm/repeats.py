@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxroll.llm.storage import stored
+from boxroll.llm.portions import by_bytes
+from boxroll.llm.storage import free_name, stored
 from boxroll.llm.suffixes import common_prefixes, suffix_array
 
 LENGTH = 200
@@ -167,7 +168,7 @@ def _compare(rows: DataFrame) -> DataFrame:
         yield batch_of()
 
     ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "content")
-    return ordered.mapInArrow(run, f"anchor bigint, content bigint, parts {_PARTS}")
+    return ordered.mapInArrow(by_bytes(run), f"anchor bigint, content bigint, parts {_PARTS}")
 
 
 def _compare_crowded(rows: DataFrame) -> DataFrame:
@@ -194,15 +195,18 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             values, n = np.unique(found, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n.astype(np.int64))], names=["anchor", "n"])
 
-    bits = _filter(texts.select("text").mapInArrow(count, "anchor bigint, n bigint"))
+    bits = _filter(texts.select("text").mapInArrow(by_bytes(count), "anchor bigint, n bigint"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
         names = ["row", "anchor", "content", "start", "size", "place", "bytes"]
+        sent: set[int] = set()
         for batch in batches:
-            rows, sent = [], set()
+            rows = []
+            if len(sent) > 1_000_000:
+                sent = set()
             for row, text in zip(batch["row"].to_pylist(), batch["text"]):
                 text = text.as_py()
                 hashes, places, starts, ends = anchors(text)
@@ -216,7 +220,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
 
     schema = "row bigint, anchor bigint, content bigint, start bigint, size int, place int, bytes binary"
-    stretches = stored(texts.mapInArrow(cut_out, schema), "stretches")
+    stretches = stored(texts.mapInArrow(by_bytes(cut_out), schema), "stretches")
     counts = stored(stretches.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("size").alias("size")), "stretch-counts")
     crowded = stored(counts.groupBy("anchor").count().where(F.col("count") > _MOST_TOGETHER).select("anchor"), "crowded-anchors")
     # A stretch that occurs twice is repeated as a whole; the others are compared with all of their anchor.
@@ -272,7 +276,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), _row().alias("row"))
     rows = texts.join(found, F.col("row") == F.col("_row"), "left").select("doc_id", "text", "parts")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, text binary, removed array<struct<start:bigint,stop:bigint>>, kept binary")
+    return rows.mapInArrow(by_bytes(run), f"doc_id {kind}, text binary, removed array<struct<start:bigint,stop:bigint>>, kept binary")
 
 
 def strip_repeats(docs: DataFrame) -> DataFrame:
@@ -285,7 +289,7 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, parts in zip(batch["text"].to_pylist(), batch["_parts"]):
+            for text, parts in zip(batch["text"].to_pylist(), batch[parts_name]):
                 if parts.is_valid:
                     data, at, kept = text.encode(), 0, []
                     for a, b in _merged(parts.as_py()):
@@ -296,7 +300,8 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names], names=names)
 
     names = docs.columns
-    found = find_repeats(docs).select(F.col("row").alias("_row"), F.col("parts").alias("_parts"))
-    rows = docs.join(found, _row() == F.col("_row"), "left").drop("_row")
-    stripped = rows.mapInArrow(run, docs.schema)
+    row_name, parts_name = free_name(docs, "_row"), free_name(docs, "_parts")
+    found = find_repeats(docs).select(F.col("row").alias(row_name), F.col("parts").alias(parts_name))
+    rows = docs.join(found, _row() == F.col(row_name), "left").drop(row_name)
+    stripped = rows.mapInArrow(by_bytes(run), docs.schema)
     return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else stripped

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxroll.llm.components import components
-from boxroll.llm.storage import stored
+from boxroll.llm.portions import by_bytes
+from boxroll.llm.storage import free_name, stored
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 _AT_ONCE = 1 << 16
@@ -48,7 +49,7 @@ def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42, keys: tuple[st
 
     rows = docs.select(*keys, F.col("text").cast("string").alias("text"))
     kinds = "".join(f"{k} {docs.schema[k].dataType.simpleString()}, " for k in keys)
-    return rows.mapInArrow(run, f"{kinds}fingerprint bigint")
+    return rows.mapInArrow(by_bytes(run), f"{kinds}fingerprint bigint")
 
 
 def _half(upper: bool) -> Column:
@@ -105,7 +106,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     All columns are kept. Ids may be repeated or null: rows are told apart by a number
     of their own, and a row without an id stays only where its whole class has none.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = _classes(stored(fingerprints(rows, keys=("doc_id", "_row")), "fingerprints"))
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min("_row").alias("_row"))
-    return rows.join(stored(first.select("_row"), "first-of-each"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = free_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = _classes(stored(fingerprints(rows, keys=("doc_id", row)), "fingerprints"))
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min(row).alias(row))
+    return rows.join(stored(first.select(row), "first-of-each"), row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxroll.llm.portions import by_bytes
+
 _PREFIXES = (5, 6, 8)
 _BLOCK = 64
 
@@ -124,12 +126,13 @@ def _figures(words: list[np.ndarray]) -> np.ndarray:
     return np.array([[1.0, w.max(), log(1 + w.sum()), log(1 + 100 * w.mean())] if len(w) else [1.0, 0, 0, 0] for w in words]).reshape(-1, 4)
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 60) -> ToxicityModel:
+def train(texts: list[str], toxic: list[int], steps: int = 60, silent: float = 1.0) -> ToxicityModel:
     """Fits the model to whole texts marked toxic (1) or not (0).
 
     Words carry no marks of their own. A word of a toxic text is taken as toxic if one of
     its traits is in so many more toxic than other texts that chance can't explain it
-    (likelihood ratio over 24). The field learns from words so labelled.
+    (likelihood ratio over 24). The field learns from words so labelled, in all texts
+    with such a trait and at most ``silent`` times as many without one: those all say the same.
     """
     marked = np.array(toxic, dtype=bool)
     one: dict[str, str] = {}  # each word is kept once
@@ -157,9 +160,8 @@ def train(texts: list[str], toxic: list[int], steps: int = 60) -> ToxicityModel:
     has = np.zeros((len(sets), len(strong)))
     for traits, k in sets.items():
         has[k, list(traits)] = 1
-    # Texts without a strong trait all say the same; as many of them as of the others will do.
     telling = np.array([any(kinds[x] for x in w) for w in words], dtype=bool)
-    learned = np.flatnonzero(telling | (np.cumsum(~telling) <= telling.sum()))
+    learned = np.flatnonzero(telling | (np.cumsum(~telling) <= silent * telling.sum()))
     lengths = np.array([len(words[k]) for k in learned], dtype=int)
     starts = (np.cumsum(lengths) - lengths)[lengths > 0]
     kind = np.fromiter((kinds[x] for k in learned for x in words[k]), int, int(lengths.sum()))
@@ -194,11 +196,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 4000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most: int = 4000, silent: float = 1.0) -> ToxicityModel:
     """The model for ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``.
 
     It is fitted on the driver to at most ``most`` labelled documents, chosen by a hash
-    of their id; ``usable`` says which may be chosen. Rows without a label or id are not used.
+    of their id; ``usable`` says which may be chosen, and ``silent`` is that of :func:`train`. Rows without a label or id are not used.
     Without any labelled document every score is 0.5.
     """
     rows = labels.where("toxic in (0, 1) and doc_id is not null")
@@ -206,7 +208,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, most:
     chosen = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce("text", F.lit("")), "toxic")
     sample = sorted(found.collect())
-    return train([r[1] for r in sample], [r[2] for r in sample])
+    return train([r[1] for r in sample], [r[2] for r in sample], silent=silent)
 
 
 def _portions(column: pa.Array, most: int = 1 << 17) -> Iterator[tuple[list[str], list[list[str]]]]:
@@ -247,7 +249,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, score double, spans array<struct<start:int,stop:int>>")
+    return rows.mapInArrow(by_bytes(run), f"doc_id {kind}, score double, spans array<struct<start:int,stop:int>>")
 
 
 def _spans(text: str, words: list[str], chance: np.ndarray) -> list[dict]:
@@ -275,4 +277,4 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) ->
             yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < limit))
 
     at = docs.columns.index("text")
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(by_bytes(run), docs.schema)

@@ -6,11 +6,12 @@ import json
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from boxroll.llm import extraction, idfile, mixing, neighbours, packing, repeats, simhash, sketch, toxicity, urls
+from boxroll.llm import extraction, idfile, mixing, neighbours, packing, portions, repeats, simhash, sketch, toxicity, urls
 from boxroll.llm.suffixes import common_prefixes, suffix_array
 from boxroll.llm.tokens import WordIds
 
@@ -245,3 +246,18 @@ def test_special_markers_get_their_own_id_or_are_spelled_out(tokenizers):
         want = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(WordIds(f"{tokenizers}/{name}").encode(text), "<u4").tolist() == want
         assert np.frombuffer(WordIds(f"{tokenizers}/{name}", spell_markers=True).encode(text), "<u4").size > len(want)
+
+
+def test_columns_named_like_helpers_are_kept(spark, odd_documents):
+    docs = odd_documents.where("doc_id <> 4").selectExpr("*", "doc_id * 2 AS _row", "'p' AS _parts")
+    left = repeats.strip_repeats(simhash.keep_one_of_each(docs))
+    assert left.columns == docs.columns
+    assert all(r["_row"] == 2 * r.doc_id and r["_parts"] == "p" for r in left.collect())
+
+
+def test_batches_are_cut_by_the_bytes_of_their_texts():
+    texts = ["a" * 10, None, "é" * 30, "", "b"]
+    batch = pa.RecordBatch.from_pydict({"k": list(range(5)), "t": texts})
+    parts = [p.to_pydict() for p in portions.cut(batch, 12)]
+    assert [p["k"] for p in parts] == [[0, 1], [2], [3, 4]] and sum((p["t"] for p in parts), []) == texts
+    assert [p.num_rows for p in portions.cut(batch.slice(1, 2), 1000)] == [2]
