@@ -12,18 +12,26 @@ from boxroll.llm import mixing, packing, queries, repeats, simhash, toxicity
 from boxroll.llm.storage import stored
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Texts go to Python a few megabytes at a time, so that a stage's memory doesn't depend on their lengths."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones doesn't find toxic."""
+    _in_small_batches(spark)
     return toxicity.without_toxic(docs, toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _in_small_batches(spark)
     return simhash.keep_one_of_each(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages they share or repeat."""
+    _in_small_batches(spark)
     return repeats.strip_repeats(docs)
 
 
@@ -34,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token pieces, with their ids, and their places in training sequences."""
+    _in_small_batches(spark)
     return packing.pack(stored(queries.token_pieces(docs, spell_markers=True), "token-pieces"))
 
 
