@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxroll.llm.phrasecounts import count_levels, from_automaton, look_up, merge, select, spelled, to_automaton
+from boxroll.llm.portions import by_bytes
 from boxroll.llm.storage import stored
 
 #: Lower-cases A-Z and turns what separates phrases into a byte that UTF-8 never uses.
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\xff" * 10)
 _PORTION = 1 << 22
 #: Words that a task holds before it turns them into automata.
-_AT_ONCE = 1 << 22
+_AT_ONCE = 1 << 21
 _MOST_RANGES = 1000
 
 
@@ -184,8 +185,8 @@ def count_phrases(docs: DataFrame, ranges: Ranges, longest: int, least: int) ->
             yield united()
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    counted = texts.mapInArrow(count, "lang string, part int, automaton binary")
-    return counted.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(unite, "lang string, part int, automaton binary, words bigint")
+    counted = texts.mapInArrow(by_bytes(count), "lang string, part int, automaton binary")
+    return counted.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(by_bytes(unite), "lang string, part int, automaton binary, words bigint")
 
 
 def _with_parts(automata: DataFrame, ranges: Ranges, longest: int, least: int) -> DataFrame:
