@@ -109,5 +109,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     row = free_name(docs, "_row")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     found = _classes(stored(fingerprints(rows, keys=("doc_id", row)), "fingerprints"))
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min(row).alias(row))
-    return rows.join(stored(first.select(row), "first-of-each"), row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(F.min(row).alias("first"))
+    # Far fewer rows go than stay, so their numbers are what the texts are compared with.
+    copies = stored(found.join(first, "root").where(F.col(row) != F.col("first")).select(row), "copies")
+    return rows.join(copies, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
