@@ -163,13 +163,49 @@ def test_texts_of_different_elements_stay_apart(spark):
     assert found == {**{k: f"Text {k}" for k in range(4)}, 4: "Quotation\nText 4"}
 
 
-def test_many_layouts_of_a_site_are_aligned_in_parts(spark):
+def _texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in extraction.extract_text(pages).collect()}
+
+
+def test_many_layouts_of_a_site_share_a_frame(spark):
     # Made-up pages of one site, each with a layout of its own.
-    rows = [(k, "http://a.b/c", f"<div>Frame</div><div class=k{k}><p>Text {k}</div>") for k in range(300)]
+    rows = [(k, "http://a.b/c", f"<div>Frame</div><div class={chr(97 + k // 26)}{chr(97 + k % 26)}x><p>Text {k}</div>") for k in range(300)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    sizes = [json.loads(r.wrapper)[1] for r in extraction.infer_wrappers(pages).collect()]
-    assert sum(sizes) == 300 and max(sizes) < 150
-    assert {r.page_id: r.text for r in extraction.extract_text(pages).collect()} == {k: f"Text {k}" for k in range(300)}
+    own, family = extraction.infer_wrappers(extraction.read_pages(pages).where("wrapper is not null"))
+    assert own.count() == 300 and [json.loads(r.wrapper)[1] for r in family.collect()] == [300]
+    assert _texts(spark, rows) == {k: f"Text {k}" for k in range(300)}
+
+
+def test_pages_of_other_layouts_change_nothing(spark):
+    # Made-up pages: a site of one layout, then the same site with a hundred others, one of them with the frame's elements.
+    site = [(k, "http://a.b/c", f"<div class=top>Frame</div><section><p>Text {k}</section>") for k in range(4)]
+    others = [(100 + k, "http://a.b/c", f"<{'h2' if k % 2 else 'div class=top'}>Head {k}</div><section class=k{chr(97 + k % 26)}><p>Other {k}</section>") for k in range(100)]
+    want = {k: f"Text {k}" for k in range(4)}
+    assert _texts(spark, site) == want
+    found = _texts(spark, site + others)
+    assert {k: found[k] for k in want} == want
+    assert found[100] == "Head 0\nOther 0"
+
+
+def test_names_are_judged_as_a_whole(spark):
+    # Made-up pages, with and without a marked article.
+    inside = "<h1>T {0}</h1><div class=side-note>Note {0}</div><section class=share-prices>Prices {0}</section><div class='share-buttons'>no</div><div id=comments>no {0}</div>"
+    text = "T {0}\nNote {0}\nPrices {0}"
+    assert _texts(spark, [(k, "http://a.b/c", f"<article>{inside.format(k)}</article><div>after") for k in range(3)]) == {k: text.format(k) for k in range(3)}
+    plain = "<div class=content>One {0}</div><div>Two {0}</div><div class=site-footer>no {0}</div>"
+    assert _texts(spark, [(k, "http://a.b/c", plain.format(k)) for k in range(3)]) == {k: f"One {k}\nTwo {k}" for k in range(3)}
+
+
+def test_copies_of_a_page_are_no_frame(spark):
+    # Made-up pages: one page ten times, and a notice that all articles of another site hold.
+    assert set(_texts(spark, [(k, "http://a.b/c", "<div>One</div><p>Two") for k in range(10)]).values()) == {"One\nTwo"}
+    rows = [(k, "http://d.e/f", f"<article><p>Text {k}</p><div>We are hiring</div></article>") for k in range(10)]
+    assert _texts(spark, rows) == {k: f"Text {k}" for k in range(10)}
+
+
+def test_no_pages_give_no_texts(spark):
+    assert _texts(spark, []) == {}
 
 
 def test_rules_decide_urls(spark):
