@@ -212,7 +212,11 @@ def pending_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_pass(spark: SparkSession, data_dir: str):
-    return run_pass(readings(spark, data_dir), summary(spark, data_dir), load_tiers(spark, data_dir))
+    """A pass whose window aggregates are written once, one a tier: reports
+    then read these few rows instead of aggregating all readings again for
+    every tier and column they show."""
+    keep = materializer(spark, scratch_dir(spark, "pass"))
+    return run_pass(readings(spark, data_dir), summary(spark, data_dir), load_tiers(spark, data_dir), materialize=keep)
 
 
 def pass_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,14 +235,14 @@ def pass_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pass_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary table after one pass (lazy, nothing written)."""
+    """The summary table after one pass; the stored table stays as it is."""
     return one_pass(spark, data_dir).summary_table
 
 
 def rebuilt_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tiers recomputed from the readings alone, as a backfill would."""
-    return run_pass(readings(spark, data_dir), empty_summary(spark), load_tiers(spark, data_dir)).new_summaries
-
+    keep = materializer(spark, scratch_dir(spark, "rebuild"))
+    return run_pass(readings(spark, data_dir), empty_summary(spark), load_tiers(spark, data_dir), materialize=keep).new_summaries
 
 
 def pass_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from boxroll.jobs.core import load_tiers, next_delivery, readings, summary
 from boxroll.operators.readings import dedupe_references
 from boxroll.operators.summarize import summarize
 from boxroll.plans.cascade import empty_summary, run_pass
-from boxroll.plans.compact import compact, pass_over, replayed_windows
+from boxroll.plans.compact import compact, materializer, pass_over, replayed_windows
 from boxroll.schemas import READING_SCHEMA
 from boxroll.session import scratch_dir
 from boxroll.sources.pass_tables import PassTables
@@ -73,7 +73,7 @@ def backfilled_days(spark: SparkSession, data_dir: str, days: list[str] | None =
     work = scratch_dir(spark, "backfill")
     path = f"{work}/summary"
     write_store(summary(spark, data_dir), path)
-    rebuilt = run_pass(readings(spark, data_dir), empty_summary(spark), tiers).new_summaries
+    rebuilt = run_pass(readings(spark, data_dir), empty_summary(spark), tiers, materialize=materializer(spark, f"{work}/pass")).new_summaries
     on_days = rebuilt.where(F.col("datetime").cast("date").isin([F.lit(d).cast("date") for d in days]))
     replace_days(on_days.withColumn("reference", F.lit(None).cast("long")), path, days,
                  [t.type_code for t in tiers], f"{work}/staging")

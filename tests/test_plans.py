@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from boxroll.jobs import core
+from boxroll.plans.cascade import run_pass
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 
@@ -23,6 +24,20 @@ def test_no_python_in_plans(spark, data_root, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_no_python_in_a_whole_pass(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    done = run_pass(core.readings(spark, data_dir), core.summary(spark, data_dir))
+    for df in (done.new_summaries, done.audit, done.summary_table):
+        assert not any(node in plan(df) for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("job", [core.pass_audit, core.pass_summaries, core.pass_cutoffs, core.daily_coverage])
+def test_reports_do_not_read_the_readings_again(spark, data_root, job):
+    """What a report shows comes from the aggregates its pass has written."""
+    files = job(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("reading" in f.rsplit("/", 1)[1] for f in files)
+
+
 def test_slice_filters_reach_the_scan(spark, data_root):
     text = plan(core.reading_slice(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(id), IsNotNull(datetime), EqualTo(id,unassigned-0000)" in text
