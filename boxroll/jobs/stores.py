@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from boxroll.jobs.core import load_tiers, next_delivery, readings, summary
 from boxroll.operators.readings import dedupe_references
 from boxroll.operators.summarize import summarize
-from boxroll.plans.cascade import empty_summary, run_pass
-from boxroll.plans.compact import compact, materializer, pass_over, replayed_windows
+from boxroll.plans.backfill import ReadingArchive, archive_readings, backfill
+from boxroll.plans.compact import compact, pass_over, replayed_windows
 from boxroll.schemas import READING_SCHEMA
 from boxroll.session import scratch_dir
 from boxroll.sources.pass_tables import PassTables
 from boxroll.sources.readings_table import ingest_readings, merge_delivery, read_table
-from boxroll.sources.summary_store import append_store, read_store, replace_days, write_store
+from boxroll.sources.summary_store import append_store, read_store, write_store
 
 BACKFILL_DAYS = ["2026-03-02", "2026-03-03"]
 
@@ -66,17 +66,17 @@ def appended_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfilled_days(spark: SparkSession, data_dir: str, days: list[str] | None = None) -> DataFrame:
-    """Recompute every tier from the readings alone and replace the given
-    days in a store holding the summary table; returns those days."""
+    """Archive the readings by day, recompute every tier of the given days
+    from the archive alone and replace them in a store holding the summary
+    table; returns those days."""
     days = days or BACKFILL_DAYS
     tiers = load_tiers(spark, data_dir)
     work = scratch_dir(spark, "backfill")
     path = f"{work}/summary"
     write_store(summary(spark, data_dir), path)
-    rebuilt = run_pass(readings(spark, data_dir), empty_summary(spark), tiers, materialize=materializer(spark, f"{work}/pass")).new_summaries
-    on_days = rebuilt.where(F.col("datetime").cast("date").isin([F.lit(d).cast("date") for d in days]))
-    replace_days(on_days.withColumn("reference", F.lit(None).cast("long")), path, days,
-                 [t.type_code for t in tiers], f"{work}/staging")
+    archive = ReadingArchive(spark, f"{work}/archive")
+    archive_readings(archive, readings(spark, data_dir), tiers)
+    backfill(archive, path, days, tiers)
     stored = read_store(spark, path, keyed=False)
     return stored.where(F.col("datetime").cast("date").isin([F.lit(d).cast("date") for d in days]))
 
