@@ -39,6 +39,18 @@ def series_cutoffs(windows: DataFrame, tier: Tier) -> DataFrame:
     )
 
 
+def pending_days(windows: DataFrame, tier: Tier) -> DataFrame:
+    """The days (``date``) on which a pass leaves a row of any series.
+
+    Read from the aggregated windows of :func:`~boxroll.operators.windows.tier_windows`, so
+    no input row is looked at. A sensor that never closes a window keeps its own days only.
+    """
+    none_closed = F.col("last_closed_start") < floor_time(F.col("lo"), tier.width_us)
+    outlives = none_closed | (F.col("last_seen") > cutoff_column(F.col("hi"), tier))
+    days = F.sequence(F.col("first_seen").cast("date"), F.col("last_seen").cast("date"))
+    return windows.where(outlives).select(F.explode(days).alias("date")).distinct()
+
+
 def retain(rows: DataFrame, cutoffs: DataFrame, id_col: str = "id", time_col: str = "datetime") -> DataFrame:
     """Rows a pass keeps: those after their series' cutoff, rows of series
     without a closed window, and rows with a NULL id or time.

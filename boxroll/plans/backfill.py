@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from boxroll.operators.readings import dedupe_references
 from boxroll.operators.received import RECEIVED, add_received, never_received
@@ -22,38 +21,29 @@ from boxroll.plans.cascade import empty_summary, run_pass
 from boxroll.plans.compact import materializer
 from boxroll.schemas import READING_SCHEMA
 from boxroll.sources.folders import OwnFolder
+from boxroll.sources.readings_table import READINGS_BY_DAY, on_days, with_day, write_by_day
 from boxroll.sources.summary_store import replace_days
 from boxroll.sources.versions import Version, VersionedTables
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
 _DAY_US = 86_400_000_000
-_BY_DAY = StructType([*READING_SCHEMA.fields, StructField("date", DateType())])
 
 #: ``type`` is that of the input: 0 for readings, else the summary type.
 LATEST = "id string, type tinyint, datetime timestamp_ntz"
 
 
-def _on(days: Sequence[str], date: Column) -> Column:
-    return date.isin([F.lit(str(d)).cast("date") for d in days])
-
-
 class ReadingArchive(VersionedTables):
     """All readings ever received, by day, and the latest input of every series and tier."""
 
     def readings(self, days: Sequence[str] | None = None, version: Version | None = None) -> DataFrame:
         """The readings, or those of some ``days``, for which no other day's files are read."""
-        rows = self.read("readings", _BY_DAY, version)
-        return (rows if days is None else rows.where(_on(days, F.col("date")))).select(*READING_SCHEMA.fieldNames())
+        rows = self.read("readings", READINGS_BY_DAY, version)
+        return (rows if days is None else on_days(rows, days)).select(*READING_SCHEMA.fieldNames())
 
     def latest(self, version: Version | None = None) -> DataFrame:
         return self.read("latest", LATEST, version)
 
 
-def _write_by_day(rows: DataFrame, path: str) -> None:
-    dated = rows.withColumn("date", F.col("datetime").cast("date"))
-    dated.hint("rebalance", F.col("date")).sortWithinPartitions("date", "id", "datetime").write.partitionBy("date").parquet(path)
-
-
 def _latest_inputs(readings: DataFrame, tiers: tuple[Tier, ...], keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Each series' latest input of every tier. Coverage alone decides what a tier hands on, so no statistics are made."""
 
@@ -81,7 +71,7 @@ def archive_readings(archive: ReadingArchive, delivery: DataFrame, tiers: tuple[
     with archive.changing() as change, OwnFolder(archive.spark, "archiving") as work:
         received, before = archive.read("received", RECEIVED, change.before), archive.latest(change.before)
         new = dedupe_references(never_received(delivery.select(*READING_SCHEMA.fieldNames()), received))
-        change.put("readings", new, add=True, write=_write_by_day)
+        change.put("readings", new, add=True, write=write_by_day)
         arrived = archive.readings(version=Version(tables={"readings": change.tables["readings"][-1:]}))
         moved = placed(arrived).select("id", "datetime")
         until_now = before.join(moved.select("id").distinct(), "id", "left_semi").select("id", "datetime")
@@ -100,11 +90,11 @@ def backfill(archive: ReadingArchive, store: str, days: Sequence[str], tiers: tu
     """
     spark = archive.spark
     version = archive.version()
-    elsewhere = archive.latest(version).where(~_on(days, F.col("datetime").cast("date")))
+    elsewhere = with_day(archive.latest(version)).where(~F.col("date").isin([F.lit(str(d)).cast("date") for d in days])).drop("date")
     from_readings = F.col("type") == F.lit(tiers[0].input_type)
     readings = archive.readings(days, version).unionByName(elsewhere.where(from_readings).drop("type"), allowMissingColumns=True)
     summaries = empty_summary(spark).unionByName(elsewhere.where(~from_readings), allowMissingColumns=True)
     with OwnFolder(spark, "backfill") as work:
         done = run_pass(readings, summaries, tiers, materialize=materializer(spark, work.path))
-        rows = done.new_summaries.where(_on(days, F.col("datetime").cast("date")))
+        rows = on_days(with_day(done.new_summaries), days).drop("date")
         replace_days(rows.withColumn("reference", F.lit(None).cast("long")), store, list(days), [t.type_code for t in tiers], f"{work.path}/staging")

@@ -57,7 +57,11 @@ class TierPass:
         few surviving rows are then deduplicated instead of all readings a
         second time.
         """
-        kept = retain(self.inputs, self.cutoffs)
+        return self.surviving(self.inputs)
+
+    def surviving(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, a part of the inputs, that survive the pass."""
+        kept = retain(rows, self.cutoffs)
         return dedupe_references(kept) if self.tier.reads_readings else kept
 
     @property

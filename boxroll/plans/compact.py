@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from boxroll.operators.received import add_received, never_received
 from boxroll.operators.readings import dedupe_references
+from boxroll.operators.retention import pending_days
 from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
 from boxroll.schemas import READING_SCHEMA
 from boxroll.sources.folders import OwnFolder
 from boxroll.sources.pass_tables import PassTables
+from boxroll.sources.readings_table import on_days, with_day, write_by_day
 from boxroll.sources.summary_store import write_store
 from boxroll.sources.versions import Change
 from boxroll.tiers import DEFAULT_TIERS, Tier
@@ -55,7 +57,7 @@ def _fresh(tables: PassTables, change: Change, delivery: DataFrame) -> DataFrame
 def add_readings(tables: PassTables, delivery: DataFrame) -> None:
     """Add a delivery to the pending readings. References received before are skipped, also if since purged."""
     with tables.changing() as change:
-        change.put("readings", dedupe_references(_fresh(tables, change, delivery)), add=True)
+        change.put("readings", dedupe_references(_fresh(tables, change, delivery)), add=True, write=write_by_day)
 
 
 def pass_over(
@@ -73,11 +75,18 @@ def pass_over(
     """
     spark = tables.spark
     with tables.changing() as change, OwnFolder(spark, "pass-windows") as work:
-        readings = tables.readings(change.before)
+        readings, fresh = tables.readings(change.before), None
         if arrived is not None:
-            readings = readings.unionByName(_fresh(tables, change, arrived))
+            fresh = _fresh(tables, change, arrived)
+            readings = readings.unionByName(fresh)
         done = run_pass(readings, tables.open_summaries(change.before), tiers, materialize=materializer(spark, work.path))
-        change.put("readings", done.pending_readings)
+        first = done.tiers[0]
+        # Days that the pass uses up as a whole are not read again. There is one row per day left.
+        days = [r[0] for r in pending_days(first.windows, first.tier).collect()]
+        rest = tables.readings(change.before, days)
+        if fresh is not None:
+            rest = rest.unionByName(on_days(with_day(fresh), days, others=True).drop("date"))
+        change.put("readings", first.surviving(rest), write=write_by_day)
         change.put("open", done.pending_summaries, write=write_store)
         top = done.tiers[-1]
         if top.tier.type_code not in [t.input_type for t in tiers[1:]] and not top.new_rows.isEmpty():

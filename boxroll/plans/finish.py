@@ -14,6 +14,7 @@ from boxroll.plans.compact import materializer
 from boxroll.schemas import SUMMARY_COLUMNS
 from boxroll.sources.folders import OwnFolder
 from boxroll.sources.pass_tables import PassTables
+from boxroll.sources.readings_table import write_by_day
 from boxroll.sources.summary_store import write_store
 from boxroll.tiers import DEFAULT_TIERS, Tier
 
@@ -40,6 +41,6 @@ def close_series(tables: PassTables, ids: DataFrame, tiers: tuple[Tier, ...] = D
             made = keep(summary_rows(windows.withColumn("closed", F.lit(True)), replace(tier, min_count=1)), f"rows_type={tier.type_code}")
             rows = left.where(F.col("type") == F.lit(tier.type_code)).unionByName(made)
         timeless = readings.where(F.col("datetime").isNull()).join(ids, "id", "left_semi")
-        change.put("readings", readings.join(ids, "id", "left_anti").unionByName(timeless.select(*readings.columns)))
+        change.put("readings", readings.join(ids, "id", "left_anti").unionByName(timeless.select(*readings.columns)), write=write_by_day)
         change.put("open", summaries.join(ids, "id", "left_anti").select(*summaries.columns), write=write_store)
         change.put("history", made.withColumn("reference", F.lit(None).cast("long")), add=True, write=write_store)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from boxroll.operators.received import RECEIVED
 from boxroll.schemas import AUDIT_SCHEMA, READING_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from boxroll.sources.readings_table import READINGS_BY_DAY, on_days
 from boxroll.sources.summary_store import STORED_SCHEMA
 from boxroll.sources.versions import Version, VersionedTables
 
@@ -17,9 +21,10 @@ class PassTables(VersionedTables):
     doesn't. History is only added to; its files stay as they are from version to version.
     """
 
-    def readings(self, version: Version | None = None) -> DataFrame:
-        """Readings that no pass has used up."""
-        return self.read("readings", READING_SCHEMA, version)
+    def readings(self, version: Version | None = None, days: Sequence[date] | None = None) -> DataFrame:
+        """Readings that no pass has used up, or those of some ``days`` and those in no series."""
+        rows = self.read("readings", READINGS_BY_DAY, version)
+        return (rows if days is None else on_days(rows, days, others=True)).select(*READING_SCHEMA.fieldNames())
 
     def open_summaries(self, version: Version | None = None) -> DataFrame:
         """Summary rows that a later pass rolls up, with their row keys."""

@@ -8,8 +8,12 @@ rows are never rewritten.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from boxroll.operators.readings import dedupe_references, quarantine, unseen
 from boxroll.operators.windows import placed
@@ -17,6 +21,25 @@ from boxroll.schemas import READING_SCHEMA
 from boxroll.sources.tables import read_if_written, read_readings
 
 
+READINGS_BY_DAY = StructType([*READING_SCHEMA.fields, StructField("date", DateType())])
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``date``, NULL for those without a sensor or time, which no window can hold."""
+    return rows.withColumn("date", F.when(F.col("id").isNotNull(), F.col("datetime").cast("date")))
+
+
+def write_by_day(rows: DataFrame, path: str) -> None:
+    """Write readings partitioned by day; a busy day is split over several tasks, quiet ones are joined."""
+    with_day(rows).hint("rebalance", F.col("date")).sortWithinPartitions("date", "id", "datetime").write.partitionBy("date").parquet(path)
+
+
+def on_days(rows: DataFrame, days: Sequence[date | str], others: bool = False) -> DataFrame:
+    """The rows whose ``date`` is one of ``days``, and with ``others`` also those without one."""
+    wanted = F.col("date").isin([F.lit(str(d)).cast("date") for d in days])
+    return rows.where(wanted | F.col("date").isNull() if others else wanted)
+
+
 def upsert_by_reference(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append the rows of ``rows`` whose reference the table at ``path``
     lacks (one per reference).

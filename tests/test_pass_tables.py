@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from boxroll.operators.received import RECEIVED, add_received, never_received
-from boxroll.plans.cascade import empty_summary
+from boxroll.operators.retention import pending_days, retain
+from boxroll.plans.cascade import empty_summary, run_pass
 from boxroll.plans.compact import add_readings, compact, pass_over, start_tables
 from boxroll.session import scratch_dir
 from boxroll.sources.pass_tables import PassTables
@@ -105,3 +106,23 @@ def test_earlier_versions_can_be_kept_for_readers(spark):
     pass_over(tables, arrived=B.series(spark, range(100, 900, 5), first_ref=100))
     assert old.count() == 20
     assert tables.unused() != []
+
+
+def test_days_used_up_as_a_whole_are_not_read_to_find_what_is_left(spark):
+    day = 86400
+    rows = B.series(spark, range(0, 3 * day, 60), sid="runs").unionByName(
+        # Two readings close no window, and rows in no series stay whatever their day.
+        B.readings(spark, [(9000, "once", 10, 1.0), (9001, "once", 3 * day + 5, 1.0), (9002, None, day + 5, 1.0), (9003, "runs", None, 1.0), (9004, "stray", -60 * day, 1.0)])
+    )
+    tables = PassTables(spark, scratch_dir(spark, "t-days"))
+    start_tables(tables, empty_summary(spark))
+    add_readings(tables, rows)
+    done = run_pass(tables.readings(), empty_summary(spark))
+    left = normalise(done.pending_readings.collect())
+    first = done.tiers[0]
+    days = sorted(r[0] for r in pending_days(first.windows, first.tier).collect())
+    assert {r["datetime"].date() for r in done.pending_readings.where("id is not null and datetime is not null").collect()} <= set(days)
+    assert B.at(day).date() not in days and B.at(-60 * day).date() in days
+    cutoffs = spark.createDataFrame(first.cutoffs.collect(), first.cutoffs.schema)
+    assert B.spoil(tables.readings(), all_but="date=(__HIVE|" + "|".join(map(str, days)) + ")") > 0
+    assert normalise(retain(tables.readings(days=days), cutoffs).collect()) == left
