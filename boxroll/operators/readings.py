@@ -18,12 +18,9 @@ def dedupe_references(df: DataFrame) -> DataFrame:
     many tasks however long its history, and a window's rows meet in four of
     them at most, so what follows can reduce them to a few before it shuffles again.
     """
-    keys = {
-        "_day": F.col("datetime").cast("date"),
-        "_slot": F.hour("datetime") * 12 + F.floor(F.minute("datetime") / 5),
-        "_quarter": F.pmod("reference", F.lit(4)),
-    }
-    return df.withColumns(keys).repartition("id", *keys).distinct().drop(*keys)
+    slot = F.unix_date(F.col("datetime").cast("date")).cast("long") * 288 + F.hour("datetime") * 12 + F.floor(F.minute("datetime") / 5)
+    share = slot * 4 + F.pmod("reference", F.lit(4))
+    return df.withColumn("_share", share).repartition("id", "_share").distinct().drop("_share")
 
 
 def clean_value(col: Column) -> Column:

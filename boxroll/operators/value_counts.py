@@ -35,7 +35,8 @@ def counted_windows(counts: DataFrame, latest: DataFrame, tier: Tier) -> DataFra
 
     ``latest`` has each series' latest input time ``hi``, which decides what is closed.
     """
-    values = counts.groupBy("id", "window_start", "value").agg(F.sum("members").alias("members"))
+    # Dealt by window, the counts are in place for both groupings.
+    values = counts.repartition("id", "window_start").groupBy("id", "window_start", "value").agg(F.sum("members").alias("members"))
     usable = F.when(F.col("value").isNotNull(), F.struct("value", "members"))
     windows = values.groupBy("id", "window_start").agg(
         F.sum("members").alias("n"),

@@ -114,7 +114,8 @@ class VersionedTables:
         version = version or self.version() or Version()
         folders = [f for t in ([tables] if isinstance(tables, str) else tables) for f in version.tables.get(t, [])]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            # With this filter the optimiser knows that there are no rows, and plans no shuffle for a join with them.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         # All folders are partitions of one table, so that several read as one.
         found = self.spark.read.schema(schema).option("basePath", self.root).parquet(*[f"{self.root}/{f}" for f in folders])
         return found.drop("part")
