@@ -95,6 +95,6 @@ def backfill(archive: ReadingArchive, store: str, days: Sequence[str], tiers: tu
     readings = archive.readings(days, version).unionByName(elsewhere.where(from_readings).drop("type"), allowMissingColumns=True)
     summaries = empty_summary(spark).unionByName(elsewhere.where(~from_readings), allowMissingColumns=True)
     with OwnFolder(spark, "backfill") as work:
-        done = run_pass(readings, summaries, tiers, materialize=materializer(spark, work.path))
+        done = run_pass(readings, summaries, tiers, materialize=materializer(spark, work.path), unique=True)
         rows = on_days(with_day(done.new_summaries), days).drop("date")
         replace_days(rows.withColumn("reference", F.lit(None).cast("long")), store, list(days), [t.type_code for t in tiers], f"{work.path}/staging")

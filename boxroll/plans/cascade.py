@@ -136,6 +136,7 @@ def run_pass(
     tiers: tuple[Tier, ...] = DEFAULT_TIERS,
     approximate: bool = False,
     materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+    unique: bool = False,
 ) -> PassResult:
     """Plan one pass over ``readings`` and the stored ``summary`` table.
 
@@ -148,12 +149,15 @@ def run_pass(
     aggregate and purge cutoffs and returns them read back. A caller that writes several
     outputs of the pass then computes each aggregate once, and the written
     copy also cuts the lineage back to the raw readings.
+
+    ``unique`` says that ``readings`` hold no redeliveries, as stored ones do. They are
+    then counted per window where they lie, and only these counts are shuffled.
     """
     first, *upper = tiers
     if not first.reads_readings:
         raise ValueError("the first tier must read raw readings")
     keep = materialize or (lambda df, name: df)
-    deduped = dedupe_references(readings)
+    deduped = readings if unique else dedupe_references(readings)
     windows = keep(reading_windows(deduped, first, approximate), f"windows_type={first.type_code}")
     passes = [TierPass(first, readings, windows, summary_rows(windows, first), keep)]
     if "reference" not in summary.columns:

@@ -8,6 +8,7 @@ import builders as B
 
 from boxroll.operators.received import RECEIVED, never_received
 from boxroll.operators.value_counts import VALUE_COUNTS, counted_windows
+from boxroll.plans.cascade import empty_summary, run_pass
 from boxroll.sources.versions import VersionedTables
 from boxroll.tiers import FIVE_MINUTES
 
@@ -29,3 +30,11 @@ def test_counts_are_dealt_by_window_once(spark, capsys):
     counts = spark.createDataFrame([], VALUE_COUNTS)
     latest = spark.createDataFrame([], "id string, hi timestamp_ntz")
     assert not re.search(r"hashpartitioning\([^)]*value", _plan(counted_windows(counts, latest, FIVE_MINUTES), capsys))
+
+
+def test_stored_readings_are_not_dealt_to_find_redeliveries(spark, capsys):
+    rows = B.series(spark, range(0, 900, 5))
+    known, plain = (run_pass(rows, empty_summary(spark), unique=u).tiers[0].new_rows for u in (True, False))
+    assert "REPARTITION" in _plan(plain, capsys)
+    assert "REPARTITION" not in _plan(known, capsys)
+    assert sorted(known.collect()) == sorted(plain.collect()) != []
