@@ -49,11 +49,12 @@ def rollup_accuracy(readings: DataFrame, tiers: tuple[Tier, ...] = DEFAULT_TIERS
     Readings that no window holds count there too. Values that are not finite enter no statistic.
     """
     value = F.col("temperature")
-    usable = dedupe_references(readings).withColumn("temperature", F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value))
+    usable = readings.withColumn("temperature", F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value))
     top = tiers[-1]
     days = cascade(usable, empty_summary(readings.sparkSession), tiers).where(F.col("type") == F.lit(top.type_code))
     start = F.window("datetime", f"{top.width_us} microseconds")["start"]
-    whole = placed(usable).groupBy("id", start.alias("datetime")).agg(
+    # The pass drops redeliveries in the same way, so both read one shuffle of the readings.
+    whole = placed(dedupe_references(usable)).groupBy("id", start.alias("datetime")).agg(
         F.round(F.avg("temperature"), 9).alias("true_average"),
         F.round(F.var_samp("temperature"), 9).alias("true_variance"),
         F.min("temperature").alias("true_minimum"),

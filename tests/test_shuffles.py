@@ -9,6 +9,7 @@ import builders as B
 from boxroll.operators.received import RECEIVED, never_received
 from boxroll.operators.value_counts import VALUE_COUNTS, counted_windows
 from boxroll.plans.cascade import empty_summary, run_pass
+from boxroll.plans.judge import rollup_accuracy
 from boxroll.sources.versions import VersionedTables
 from boxroll.tiers import FIVE_MINUTES
 
@@ -38,3 +39,7 @@ def test_stored_readings_are_not_dealt_to_find_redeliveries(spark, capsys):
     assert "REPARTITION" in _plan(plain, capsys)
     assert "REPARTITION" not in _plan(known, capsys)
     assert sorted(known.collect()) == sorted(plain.collect()) != []
+
+
+def test_accuracy_drops_redeliveries_once_on_each_side(spark, capsys):
+    assert _plan(rollup_accuracy(B.series(spark, range(0, 600, 5))), capsys).count("REPARTITION") == 2
