@@ -78,8 +78,8 @@ def pass_over(
         readings, fresh = tables.readings(change.before), None
         if arrived is not None:
             fresh = _fresh(tables, change, arrived)
-            readings = readings.unionByName(fresh)
-        done = run_pass(readings, tables.open_summaries(change.before), tiers, materialize=materializer(spark, work.path))
+            readings = readings.unionByName(dedupe_references(fresh))
+        done = run_pass(readings, tables.open_summaries(change.before), tiers, materialize=materializer(spark, work.path), unique=True)
         first = done.tiers[0]
         # Days that the pass uses up as a whole are not read again. There is one row per day left.
         days = [r[0] for r in pending_days(first.windows, first.tier).collect()]

@@ -8,8 +8,11 @@ import builders as B
 
 from boxroll.operators.received import RECEIVED, never_received
 from boxroll.operators.value_counts import VALUE_COUNTS, counted_windows
+from boxroll.plans import cascade
 from boxroll.plans.cascade import empty_summary, run_pass
+from boxroll.plans.compact import add_readings, pass_over, start_tables
 from boxroll.plans.judge import rollup_accuracy
+from boxroll.sources.pass_tables import PassTables
 from boxroll.sources.versions import VersionedTables
 from boxroll.tiers import FIVE_MINUTES
 
@@ -43,3 +46,14 @@ def test_stored_readings_are_not_dealt_to_find_redeliveries(spark, capsys):
 
 def test_accuracy_drops_redeliveries_once_on_each_side(spark, capsys):
     assert _plan(rollup_accuracy(B.series(spark, range(0, 600, 5))), capsys).count("REPARTITION") == 2
+
+
+def test_a_pass_looks_for_redeliveries_only_in_what_it_leaves(spark, tmp_path, monkeypatch):
+    tables = PassTables(spark, str(tmp_path / "tables"))
+    start_tables(tables, empty_summary(spark))
+    add_readings(tables, B.series(spark, range(0, 700, 5)))
+    searched = []
+    monkeypatch.setattr(cascade, "dedupe_references", lambda rows: searched.append(rows.count()) or rows)
+    pass_over(tables)
+    assert searched == [20]
+    assert tables.readings().count() == 20
