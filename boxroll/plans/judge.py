@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxroll.operators.readings import dedupe_references
+from boxroll.operators.received import dedupe_stored
 from boxroll.operators.summarize import QUARTILES
 from boxroll.operators.windows import placed, tier_windows
 from boxroll.plans.cascade import cascade, empty_summary
@@ -25,7 +26,7 @@ def coverage_what_if(
     reads and closes on what is accepted below it.
     """
     spark = readings.sparkSession
-    inputs = dedupe_references(readings).select("id", "datetime", F.lit(1).cast("long").alias("readings"))
+    inputs = dedupe_stored(readings).select("id", "datetime", F.lit(1).cast("long").alias("readings"))
     found = []
     for tier in tiers:
         windows = tier_windows(inputs, tier, {"readings": lambda member: F.sum(member("readings"))})
