@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxroll.operators.received import add_received, never_received
+from boxroll.operators.received import add_received, dedupe_stored, never_received, reference_words
 from boxroll.operators.readings import dedupe_references
 from boxroll.operators.retention import pending_days
 from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
@@ -46,11 +46,11 @@ def start_tables(tables: PassTables, summary: DataFrame, tiers: tuple[Tier, ...]
         change.put("history", rows.where(~rolled_up), write=write_store)
 
 
-def _fresh(tables: PassTables, change: Change, delivery: DataFrame) -> DataFrame:
+def _fresh(tables: PassTables, change: Change, delivery: DataFrame, words: DataFrame | None = None) -> DataFrame:
     """The delivery's rows with references never received, which the change adds to the set of those received."""
     received = tables.received(change.before)
     rows = delivery.select(*READING_SCHEMA.fieldNames())
-    change.put("received", add_received(received, rows))
+    change.put("received", add_received(received, rows, words))
     return never_received(rows, received)
 
 
@@ -75,11 +75,13 @@ def pass_over(
     """
     spark = tables.spark
     with tables.changing() as change, OwnFolder(spark, "pass-windows") as work:
+        written = materializer(spark, work.path)
         readings, fresh = tables.readings(change.before), None
         if arrived is not None:
-            fresh = _fresh(tables, change, arrived)
-            readings = readings.unionByName(dedupe_references(fresh))
-        done = run_pass(readings, tables.open_summaries(change.before), tiers, materialize=materializer(spark, work.path), unique=True)
+            words = written(reference_words(arrived), "references")
+            fresh = _fresh(tables, change, arrived, words)
+            readings = readings.unionByName(dedupe_stored(fresh, words))
+        done = run_pass(readings, tables.open_summaries(change.before), tiers, materialize=written, unique=True)
         first = done.tiers[0]
         # Days that the pass uses up as a whole are not read again. There is one row per day left.
         days = [r[0] for r in pending_days(first.windows, first.tier).collect()]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from boxroll.operators import received
 from boxroll.operators.readings import dedupe_references
+from boxroll.plans.cascade import empty_summary
+from boxroll.plans.compact import compact
 from boxroll.plans.judge import coverage_what_if
 
 
@@ -49,3 +51,11 @@ def test_thresholds_are_judged_without_comparing_all_readings(spark, shuffled):
     counts = coverage_what_if(rows.unionByName(rows.where("reference = 9"))).collect()
     assert shuffled == [2]
     assert {r.readings for r in counts if r.type == 1} == {30 * 60}
+
+
+def test_a_pass_compares_only_arrived_readings_that_may_repeat(spark, tmp_path, shuffled):
+    rows = B.series(spark, range(0, 700, 5))
+    tables = compact(spark, rows.unionByName(rows.where("reference = 9")), empty_summary(spark), str(tmp_path / "tables"))
+    assert shuffled == [2]
+    assert [r.average for r in tables.summary_table().orderBy("datetime").collect()] == [29.5, 89.5]
+    assert tables.readings().count() == 20
