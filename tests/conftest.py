@@ -25,6 +25,7 @@ def spark():
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("boxroll-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
