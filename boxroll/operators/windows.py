@@ -19,7 +19,6 @@ projection of this one aggregate.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,30 +72,36 @@ def tier_windows(
     prev_start (previous row's window_start in the series) and closed.
     """
     values = _measure_inputs(inputs, id_col, time_col)
-    # Moved ahead by just under a step, a gap row falls into the next window
-    # and a member stays in its own. The row is a member if that window has
-    # begun at the row's true time.
-    ahead = F.col("_t") + F.lit(timedelta(microseconds=tier.step_us - 1))
+    # A window's purge also takes the gap rows just before it, so rows are dealt to windows that
+    # begin and end just under a step early. A gap row's window then begins after the last full width.
+    # All this is integer arithmetic; adding an interval to each row's time would cost more.
+    width = f"{tier.width_us} microseconds"
+    early = tier.step_us - 1
     charged = placed(inputs, id_col, time_col).select(
         F.col(id_col).alias("id"), F.col(time_col).alias("_t"), *[F.col(c).alias(f"_in_{c}") for c in values]
-    ).withColumn("window_start", F.window(ahead, f"{tier.width_us} microseconds")["start"])
-    member = F.col("_t") >= F.col("window_start")
+    ).withColumn("_early", F.window("_t", width, startTime=f"{-early % tier.width_us} microseconds")["start"])
+    charged = charged.withColumn("_full", F.window("_t", width)["start"])
+    member = F.col("_early") <= F.col("_full")
     # Member-masked inputs are computed once here, in generated code, so
     # the aggregate functions below read plain columns.
     labelled = charged.select(
-        "id", "_t", "window_start", member.alias("_member"), *[F.when(member, F.col(f"_in_{c}")).alias(f"_in_{c}") for c in values]
+        "id", "_t", "_early", member.alias("_member"), *[F.when(member, F.col(f"_in_{c}")).alias(f"_in_{c}") for c in values]
     )
 
     def masked(name: str) -> Column:
         return F.col(f"_in_{name}")
 
-    aggregated = labelled.groupBy("id", "window_start").agg(
+    # Exact quartiles are aggregated by sorting once a task has many windows. With the time first,
+    # few comparisons reach the ids, which may be long and begin alike.
+    aggregated = labelled.groupBy("_early", "id").agg(
         F.count(F.when(F.col("_member"), F.lit(1))).alias("n"),
         F.count(F.lit(1)).alias("n_charged"),
         F.min("_t").alias("first_seen"),
         F.max("_t").alias("last_seen"),
         *[build(masked).alias(name) for name, build in measures.items()],
     )
+    begun = add_micros(F.col("_early"), early).alias("window_start")
+    aggregated = aggregated.select("id", begun, *aggregated.columns[2:])
 
     ordered = Window.partitionBy("id").orderBy("window_start")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

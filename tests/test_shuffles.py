@@ -7,6 +7,7 @@ import re
 import builders as B
 
 from boxroll.operators.received import RECEIVED, never_received
+from boxroll.operators.summarize import reading_windows
 from boxroll.operators.value_counts import VALUE_COUNTS, counted_windows
 from boxroll.plans import cascade
 from boxroll.plans.cascade import empty_summary, run_pass
@@ -30,6 +31,11 @@ def test_a_first_delivery_is_not_dealt_to_look_up_references(spark, tmp_path, ca
     assert rows.count() == 120
 
 
+def test_no_interval_is_added_to_each_reading_to_find_its_window(spark, capsys):
+    plan = _plan(reading_windows(B.series(spark, range(0, 900, 5)), FIVE_MINUTES), capsys)
+    assert "INTERVAL" not in plan[plan.rindex("HashAggregate") :]
+
+
 def test_counts_are_dealt_by_window_once(spark, capsys):
     counts = spark.createDataFrame([], VALUE_COUNTS)
     latest = spark.createDataFrame([], "id string, hi timestamp_ntz")
