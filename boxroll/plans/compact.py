@@ -18,6 +18,7 @@ from boxroll.operators.readings import dedupe_references
 from boxroll.operators.retention import pending_days
 from boxroll.plans.cascade import KEYED_SUMMARY_COLUMNS, run_pass
 from boxroll.schemas import READING_SCHEMA
+from boxroll.session import hashing_windows
 from boxroll.sources.folders import OwnFolder
 from boxroll.sources.pass_tables import PassTables
 from boxroll.sources.readings_table import on_days, with_day, write_by_day
@@ -31,7 +32,8 @@ def materializer(spark: SparkSession, folder: str, mode: str = "errorifexists"):
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         path = f"{folder}/{name}"
-        df.write.mode(mode).parquet(path)
+        with hashing_windows(df.sparkSession):
+            df.write.mode(mode).parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     return keep

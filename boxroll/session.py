@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +15,9 @@ from pyspark.sql import SparkSession
 # small value-to-count map per window; letting a task hash up to 16384
 # windows before it falls back to sorting halves its cost, and the fallback
 # still bounds memory.
+HASHED_WINDOWS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 SCALE_SETTINGS = {
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    HASHED_WINDOWS: "16384",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,6 +38,22 @@ def build_session(master: str | None = None, app_name: str = "boxroll", **conf:
     return builder.getOrCreate()
 
 
+@contextmanager
+def hashing_windows(spark: SparkSession) -> Iterator[None]:
+    """Lets tasks hash as many windows as above also in a session without these settings.
+
+    A session's own value counts. Otherwise Spark's default of 128 holds again after the ``with`` block.
+    """
+    own = spark.conf.get(HASHED_WINDOWS, None)
+    if own is None:
+        spark.conf.set(HASHED_WINDOWS, SCALE_SETTINGS[HASHED_WINDOWS])
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(HASHED_WINDOWS)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

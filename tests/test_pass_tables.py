@@ -7,12 +7,13 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from boxroll.operators.received import RECEIVED, add_received, never_received
 from boxroll.operators.retention import pending_days, retain
 from boxroll.plans.cascade import empty_summary, run_pass
 from boxroll.plans.compact import add_readings, compact, pass_over, start_tables
-from boxroll.session import scratch_dir
+from boxroll.session import HASHED_WINDOWS, scratch_dir
 from boxroll.sources.pass_tables import PassTables
 from boxroll.streaming.compact_stream import StreamCompactor
 
@@ -126,3 +127,22 @@ def test_days_used_up_as_a_whole_are_not_read_to_find_what_is_left(spark):
     cutoffs = spark.createDataFrame(first.cutoffs.collect(), first.cutoffs.schema)
     assert B.spoil(tables.readings(), all_but="date=(__HIVE|" + "|".join(map(str, days)) + ")") > 0
     assert normalise(retain(tables.readings(days=days), cutoffs).collect()) == left
+
+
+@pytest.mark.parametrize("own", [None, "500"])
+def test_a_pass_hashes_its_windows_whatever_the_session(spark, monkeypatch, own):
+    used, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        used[path.rsplit("/", 1)[-1]] = spark.conf.get(HASHED_WINDOWS)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    if own:
+        spark.conf.set(HASHED_WINDOWS, own)
+    try:
+        compact(spark, B.series(spark, range(0, 700, 5)), empty_summary(spark), scratch_dir(spark, "t-hashed"))
+        assert used["windows_type=1"] == (own or "16384")
+        assert spark.conf.get(HASHED_WINDOWS, None) == own
+    finally:
+        spark.conf.unset(HASHED_WINDOWS)
