@@ -21,7 +21,7 @@ from boxroll.schemas import READING_SCHEMA
 from boxroll.session import hashing_windows
 from boxroll.sources.folders import OwnFolder
 from boxroll.sources.pass_tables import PassTables
-from boxroll.sources.readings_table import on_days, with_day, write_by_day
+from boxroll.sources.readings_table import undated_on_days, write_by_day
 from boxroll.sources.summary_store import write_store
 from boxroll.sources.versions import Change
 from boxroll.tiers import DEFAULT_TIERS, Tier
@@ -89,7 +89,7 @@ def pass_over(
         days = [r[0] for r in pending_days(first.windows, first.tier).collect()]
         rest = tables.readings(change.before, days)
         if fresh is not None:
-            rest = rest.unionByName(on_days(with_day(fresh), days, others=True).drop("date"))
+            rest = rest.unionByName(undated_on_days(fresh, days))
         change.put("readings", first.surviving(rest), write=write_by_day)
         change.put("open", done.pending_summaries, write=write_store)
         top = done.tiers[-1]

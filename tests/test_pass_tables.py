@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 from urllib.parse import unquote, urlparse
 
 import numpy as np
@@ -15,6 +16,7 @@ from boxroll.plans.cascade import empty_summary, run_pass
 from boxroll.plans.compact import add_readings, compact, pass_over, start_tables
 from boxroll.session import HASHED_WINDOWS, scratch_dir
 from boxroll.sources.pass_tables import PassTables
+from boxroll.sources.readings_table import MOST_STRETCHES, on_days, undated_on_days, with_day
 from boxroll.streaming.compact_stream import StreamCompactor
 
 import builders as B
@@ -129,6 +131,23 @@ def test_days_used_up_as_a_whole_are_not_read_to_find_what_is_left(spark):
     assert normalise(retain(tables.readings(days=days), cutoffs).collect()) == left
 
 
+@pytest.mark.parametrize("gaps", [0, MOST_STRETCHES])
+def test_arrived_readings_are_found_by_time_as_by_date(spark, gaps, capsys):
+    day = 86400
+    rows = B.readings(spark, [
+        (1, "s", -0.000001, 1.0), (2, "s", 0, 1.0), (3, "s", 2 * day - 0.000001, 1.0), (4, "s", 2 * day, 1.0),
+        (5, "s", None, 1.0), (6, None, 9 * day, 1.0), (7, None, None, 1.0), (8, "s", 5 * day + 7, 1.0),
+    ])
+    first = B.MIDNIGHT.date()
+    days = [first + timedelta(n) for n in (5, 1, 0, *range(100, 100 + 2 * gaps, 2))] + [date(9999, 12, 31)]
+    found = undated_on_days(rows, days)
+    assert sorted(r.reference for r in found.collect()) == [2, 3, 5, 6, 7, 8]
+    assert sorted(found.collect(), key=str) == sorted(on_days(with_day(rows), days, others=True).drop("date").collect(), key=str)
+    capsys.readouterr()
+    found.explain()
+    assert ("as date" in capsys.readouterr().out) == (gaps > 0)
+
+
 @pytest.mark.parametrize("own", [None, "500"])
 def test_a_pass_hashes_its_windows_whatever_the_session(spark, monkeypatch, own):
     used, write = {}, DataFrameWriter.parquet
